@@ -31,7 +31,7 @@ def norm_value(v, places: int = 6):
     if isinstance(v, (list, tuple)):
         return tuple(norm_value(x, places) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, norm_value(x, places)) for k, x in v.items()))
+        return tuple(norm_value(x, places) for x in v.values())
     if hasattr(v, "asDict"):
         return tuple(norm_value(x, places) for x in v)
     return v

@@ -63,6 +63,28 @@ def ordered_rank(df: DataFrame, order: list[Column], name: str = "rank", partiti
     )
 
 
+def ordered_rank_within(
+    df: DataFrame, groups: list[str], order: list[Column], name: str = "rank", partitions: int | None = None
+) -> DataFrame:
+    """Add ``name``: the 1-based position of each row within its group in ``order``.
+
+    A window partitioned by the group would put a hot group into one task.
+    Instead the rows are ranked globally by (group, order) across range
+    partitions, and each group's first global rank is subtracted; the
+    per-group minimum is a partial aggregate, so a group of any size is split
+    over many tasks.
+    """
+    keyed = ordered_rank(df, [F.col(g) for g in groups] + list(order), "_global_rank", partitions)
+    renamed = {g: f"_grp{i}" for i, g in enumerate(groups)}
+    firsts = keyed.groupBy(*groups).agg(F.min("_global_rank").alias("_first_rank")).withColumnsRenamed(renamed)
+    cond = [F.col(g).eqNullSafe(F.col(r)) for g, r in renamed.items()]
+    return (
+        keyed.join(firsts, cond)
+        .withColumn(name, (F.col("_global_rank") - F.col("_first_rank") + 1).cast("long"))
+        .drop("_global_rank", "_first_rank", *renamed.values())
+    )
+
+
 def dense_new_ids(
     df: DataFrame,
     keys: list[str],
@@ -94,4 +116,4 @@ def max_id(df: DataFrame, col: str = "id") -> Column:
     return F.coalesce(df.agg(F.max(col)).scalar(), F.lit(0).cast("long"))
 
 
-__all__ = ["dense_new_ids", "max_id", "ordered_rank"]
+__all__ = ["dense_new_ids", "max_id", "ordered_rank", "ordered_rank_within"]

@@ -2,8 +2,8 @@
 
 Each constant reads the exported tables as views under their own names and
 is written independently of the Spark code, as a second statement of the
-same rules.  ``{as_of}`` and ``{tz}`` are filled in by ``render``; the
-period-dependent statements use the period ``month``.
+same rules.  The tokens ``{as_of}`` and ``{tz}`` are filled in by ``render``;
+the period-dependent statements use the period ``month``.
 """
 
 from __future__ import annotations
@@ -17,7 +17,9 @@ DUR_US = f"(epoch_us(coalesce(e.ended_at, {AS_OF})) - epoch_us(e.started_at))"
 
 
 def render(sql: str, clock: Clock) -> str:
-    return sql.format(as_of=clock.as_of.strftime("%Y-%m-%d %H:%M:%S.%f+00"), tz=clock.tz)
+    """Fill in the clock; only the two tokens are replaced, other braces stay."""
+    as_of = clock.as_of.strftime("%Y-%m-%d %H:%M:%S.%f+00")
+    return sql.replace("{as_of}", as_of).replace("{tz}", clock.tz)
 
 
 def _hours_label(secs: str) -> str:
