@@ -9,9 +9,8 @@ which come from a table with one row per partition (a proven small size).
   session's shared checkpoint folder, and numbers each partition from the
   partition's offset.  The checkpoint makes the counting pass and the
   numbering pass see the very same partitions even if a task is re-run.
-* ``dense_new_ids`` hands out distinct ids above a base value.  It needs no
-  order, only determinism, so rows go to hash buckets of their key and each
-  bucket is numbered from its offset; a recomputed task yields the same ids.
+* ``dense_new_ids`` hands out ids above a base value in a requested order,
+  as ``ordered_rank`` plus the base.
 """
 
 from __future__ import annotations
@@ -87,27 +86,19 @@ def ordered_rank_within(
 
 def dense_new_ids(
     df: DataFrame,
-    keys: list[str],
+    order: list[Column],
     base: Column,
     name: str = "new_id",
-    buckets: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``name``: distinct ids base+1, base+2, ... one per row, deterministic per key.
+    """Add ``name``: ids base+1, base+2, ... in ``order`` (a total order over ``df``).
 
-    ``keys`` must be unique within ``df``.  ``base`` is usually the current
-    maximum id as a scalar subquery.
+    ``base`` is usually the current maximum id as a scalar subquery, so new
+    rows never reuse an id and follow the order in which they were asked for.
     """
-    n = buckets or _partitions(df)
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n)).alias("_bucket")
-    staged = df.select("*", bucket)
-    pos = F.row_number().over(W.partitionBy("_bucket").orderBy(*[F.col(k) for k in keys]))
-    numbered = staged.withColumn(_POS, pos)
-    counts = staged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = _offsets(counts, "_bucket", "_n")
-    return (
-        numbered.join(F.broadcast(offsets), "_bucket")
-        .withColumn(name, (F.coalesce(base, F.lit(0)).cast("long") + F.col(_OFF) + F.col(_POS)).cast("long"))
-        .drop("_bucket", _POS, _OFF)
+    ranked = ordered_rank(df, list(order), "_new_rank", partitions)
+    return ranked.withColumn(name, (F.coalesce(base, F.lit(0)).cast("long") + F.col("_new_rank")).cast("long")).drop(
+        "_new_rank"
     )
 
 
