@@ -28,6 +28,14 @@ def run_clock(spark: SparkSession, clock: Clock | None = None) -> Clock:
     return Clock(as_of, tz)
 
 
+def output_base(spark: SparkSession) -> str:
+    """Where runs write their tables: ``worklog.output_dir``, else below the shared checkpoint folder."""
+    from worklog.session import checkpoint_dir
+
+    configured = spark.conf.get("worklog.output_dir", None)
+    return configured or checkpoint_dir(spark).rstrip("/") + "/worklog-output"
+
+
 def tables_at(spark: SparkSession, folder: str) -> Tables:
     use_utc(spark)
     return read_tables(spark, folder)
@@ -96,6 +104,7 @@ __all__ = [
     "filter_period",
     "issue_dim",
     "log_at",
+    "output_base",
     "project_dim",
     "run_clock",
     "start_bound",
