@@ -57,3 +57,29 @@ def test_timer_status_example(spark):
     idle = spark.createDataFrame(TIMER[:6], S.TIMER_COMMANDS)
     row = R.timer_status(idle, clock, "de").collect()[0]
     assert (row.running, row.project, row.label) == (False, None, "Kein Timer aktiv")
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_timer_replay_assigns_projects(spark, data_root, scale):
+    from worklog.sources.tables import read_tables
+
+    folder = os.path.join(data_root, scale)
+    t = read_tables(spark, folder)
+    commands = read_table(spark, folder, "timer_commands")
+    applied = R.timer_replay(t, commands, 3)
+    rows = applied.result.collect()
+    names = {r.name: r.id for r in t.projects.collect()}
+    top = max(names.values())
+    new_ids = {}
+    for r in rows:
+        if r.project in names:
+            assert r.project_id == names[r.project]
+        else:
+            assert r.project_id > top
+            assert new_ids.setdefault(r.project, r.project_id) == r.project_id
+    assert len(set(new_ids.values())) == len(new_ids)
+    want, _ = replay_rows(commands.collect())
+    assert len(rows) == len(want)
+    entries = applied.tables["time_entries"]
+    assert entries.count() == t.time_entries.count() + len(rows)
+    assert entries.select("id").distinct().count() == t.time_entries.select("id").distinct().count() + len(rows)

@@ -15,15 +15,13 @@ parents' final kept rows.  Duplicate keys are found with partial aggregates
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worklog import schema as S
 from worklog.functions.text import WS_CLASS, strip
 from worklog.plans.common import output_base, tables_at
-from worklog.sources.tables import Tables, new_folder, read_parquet, write_table
+from worklog.sources.tables import Tables, new_folder, read_table, table_path, write_table
 
 # (child table, column, parent table, delete rule of the parent)
 FOREIGN_KEYS = [
@@ -234,7 +232,6 @@ def ingest_worklog(spark: SparkSession, source: str, target: str) -> DataFrame:
     Returns ``table_name, rows_in, rows_out, rows_quarantined``.
     """
     from worklog.session import use_utc
-    from worklog.sources.tables import read_table
 
     use_utc(spark)
     kept: dict[str, DataFrame] = {}
@@ -249,9 +246,9 @@ def ingest_worklog(spark: SparkSession, source: str, target: str) -> DataFrame:
             F.lit(name).alias("table_name"), F.col("_rule").alias("rule"), F.to_json(F.struct(*cols)).alias("row")
         )
         write_table(good, target, name)
-        bad.write.mode("append").parquet(os.path.join(target, "quarantine"))
-        kept[name] = read_parquet(spark, os.path.join(target, name), S.TABLES[name])
-        quarantined = spark.read.parquet(os.path.join(target, "quarantine")).where(F.col("table_name") == name)
+        bad.write.mode("append").parquet(table_path(target, "quarantine"))
+        kept[name] = read_table(spark, target, name)
+        quarantined = spark.read.parquet(table_path(target, "quarantine")).where(F.col("table_name") == name)
         rows_in = raw.agg(F.count(F.lit(1)).alias("rows_in"))
         rows_out = kept[name].agg(F.count(F.lit(1)).alias("rows_out"))
         rows_q = quarantined.agg(F.count(F.lit(1)).alias("rows_quarantined"))

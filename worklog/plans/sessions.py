@@ -37,7 +37,10 @@ from worklog.functions.labels import label
 from worklog.functions.text import strip, strip_or_empty
 from worklog.functions.timing import elapsed_us, fmt_hms, truncate_secs
 from worklog.operators.dedupe import one_per_key
-from worklog.plans.common import log_at, run_clock
+from worklog.operators.ranking import dense_new_ids, max_id
+from worklog.plans.changes import Applied, ensure_projects
+from worklog.plans.common import log_at, output_base, run_clock, tables_at
+from worklog.sources.tables import Tables, new_folder, write_tables
 
 DEFAULT_CHUNK = 1 << 16
 
@@ -170,6 +173,31 @@ def status_from_sessions(timers: DataFrame, sessions: DataFrame, clock: Clock, l
     )
 
 
+def timer_replay(t: Tables, commands: DataFrame, chunk: int = DEFAULT_CHUNK) -> Applied:
+    """Replay timer logs into sessions, create projects named for the first time, append entries.
+
+    Result: ``timer_id, start_seq, project, project_id, issue_id,
+    description, started_at, ended_at``.  A session's project is the
+    project with exactly that name, else a new one (one id per distinct
+    name, created at its first session's start).  Tables: ``projects`` with
+    the new projects and ``time_entries`` with one new entry per session;
+    rejects: commands stamped before their timer's last accepted command.
+    """
+    sessions, rejected = replay(commands, chunk)
+    ensured = ensure_projects(t.projects, sessions.select(F.col("project").alias("name"), F.col("started_at").alias("ts")))
+    ids = ensured.result.select(F.col("name").alias("project"), "project_id")
+    result = sessions.join(ids, "project").select(
+        "timer_id", "start_seq", "project", "project_id", "issue_id", "description", "started_at", "ended_at"
+    )
+    entries = dense_new_ids(
+        result, [F.col("started_at"), F.col("timer_id"), F.col("start_seq")], max_id(t.time_entries), "id"
+    )
+    appended = t.time_entries.unionByName(
+        entries.select("id", "project_id", "description", "started_at", "ended_at", "issue_id")
+    )
+    return Applied(result, {"projects": ensured.tables["projects"], "time_entries": appended}, rejected)
+
+
 # --------------------------------------------------------------------------
 # Runs over a folder of exported tables
 # --------------------------------------------------------------------------
@@ -181,3 +209,13 @@ def run_sessionize(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_timer_status(spark: SparkSession, folder: str) -> DataFrame:
     return timer_status(log_at(spark, folder, "timer_commands"), run_clock(spark), "en")
+
+
+def run_timer_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the folder's timer log and write the resulting tables to a new folder."""
+    t = tables_at(spark, folder)
+    applied = timer_replay(t, log_at(spark, folder, "timer_commands"))
+    target = new_folder(output_base(spark), "timer-replay")
+    write_tables(t.replace(**applied.tables), target)
+    applied.rejects.write.parquet(target + "/rejected_commands.parquet")
+    return applied.result

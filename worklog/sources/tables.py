@@ -10,7 +10,6 @@ partitions are skipped.
 from __future__ import annotations
 
 import datetime as dt
-import os
 import uuid
 from dataclasses import dataclass, fields
 
@@ -42,12 +41,8 @@ class Tables:
 
 
 def table_path(folder: str, name: str) -> str:
-    """Path of one table in a folder: ``name.parquet`` if present, else ``name``."""
-    plain = os.path.join(folder, name)
-    with_ext = plain + ".parquet"
-    if "://" in folder:
-        return with_ext
-    return with_ext if os.path.exists(with_ext) or not os.path.exists(plain) else plain
+    """Path of one table in a folder: ``<folder>/<name>.parquet`` (a file or a folder of parts)."""
+    return folder.rstrip("/") + "/" + name + ".parquet"
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -160,14 +155,15 @@ def conform_schema(df: DataFrame, table: str, as_of: dt.datetime) -> DataFrame:
 
 def new_folder(base: str, prefix: str = "worklog") -> str:
     """A fresh, not yet existing folder below ``base`` for one run's output."""
-    return os.path.join(base, f"{prefix}-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
+    stamp = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    return base.rstrip("/") + f"/{prefix}-{stamp}"
 
 
 def write_table(
     df: DataFrame, folder: str, name: str, mode: str = "errorifexists", files_per_day: int = 8
 ) -> str:
     """Write one table as Parquet; time entries are partitioned by UTC start date."""
-    path = os.path.join(folder, name)
+    path = table_path(folder, name)
     if name == "time_entries":
         # Spread each day over a few writers: a busy day must not become one
         # task, and a quiet day still yields few files.
