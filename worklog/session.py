@@ -7,6 +7,8 @@ on where the session happens to run.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings that matter at scale: adaptive execution re-plans joins and
@@ -44,18 +46,21 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage write there; they never fall back to a folder that
-    only one machine can see.
+    Jobs that cut lineage write there.  On a cluster the setting is
+    required: a folder that only one machine sees would not survive the loss
+    of an executor.  A single-machine session (``local`` master) without the
+    setting gets a fresh folder of its own.
     """
     value = spark.sparkContext.getCheckpointDir()
     if not value:
         value = spark.conf.get("spark.checkpoint.dir", None)
+        if not value and spark.sparkContext.master.startswith("local"):
+            value = tempfile.mkdtemp(prefix="worklog-checkpoints-")
         if value:
             spark.sparkContext.setCheckpointDir(value)
+            value = spark.sparkContext.getCheckpointDir() or value
     if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for checkpoints"
-        )
+        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for checkpoints")
     return value
 
 
