@@ -36,7 +36,6 @@ from worklog.clock import Clock
 from worklog.functions.labels import label
 from worklog.functions.text import strip, strip_or_empty
 from worklog.functions.timing import elapsed_us, fmt_hms, truncate_secs
-from worklog.operators.dedupe import one_per_key
 from worklog.operators.ranking import dense_new_ids, max_id
 from worklog.plans.changes import Applied, ensure_projects
 from worklog.plans.common import log_at, output_base, run_clock, tables_at
@@ -51,6 +50,34 @@ def _chunked(commands: DataFrame, chunk: int) -> DataFrame:
     return commands.withColumn("_chunk", F.floor(F.col("seq") / F.lit(chunk)).cast("long"))
 
 
+def stage_commands(commands: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """Commands once per (timer_id, seq), stored bucketed by (timer, chunk) in a new shared folder.
+
+    One shuffle places every chunk of a timer's log in one partition and
+    drops repeated deliveries there (the de-duplication key includes the
+    partitioning key, so it needs no second shuffle); each task then writes
+    exactly one bucket.  Reading the bucketed table keeps that partitioning,
+    so the later windows and per-chunk aggregates run without another scan
+    or shuffle of the log, and the written table cuts the lineage: a lost
+    executor re-reads staged rows instead of re-running the scan.
+    """
+    spark = commands.sparkSession
+    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    folder = new_folder(output_base(spark), "staged-commands")
+    name = "worklog_staged_" + folder.rsplit("-", 1)[-1]
+    (
+        _chunked(commands, chunk)
+        .repartition(parts, "timer_id", "_chunk")
+        .dropDuplicates(["timer_id", "_chunk", "seq"])
+        .sortWithinPartitions("timer_id", "_chunk", "seq")
+        .write.bucketBy(parts, "timer_id", "_chunk")
+        .sortBy("timer_id", "_chunk", "seq")
+        .option("path", folder)
+        .saveAsTable(name)
+    )
+    return spark.table(name)
+
+
 def _local(order: str = "seq", start=W.unboundedPreceding, end=W.currentRow):
     return W.partitionBy(*_KEY).orderBy(order).rowsBetween(start, end)
 
@@ -59,10 +86,9 @@ def _across(start=W.unboundedPreceding, end=-1):
     return W.partitionBy("timer_id").orderBy("_chunk").rowsBetween(start, end)
 
 
-def accept_commands(commands: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
-    """Commands once per (timer_id, seq) with ``accepted``: ts not below every earlier ts."""
-    c = _chunked(one_per_key(commands, ["timer_id", "seq"]), chunk)
-    c = c.withColumn("_prev_local", F.max("ts").over(_local(end=-1)))
+def accept_commands(staged: DataFrame) -> DataFrame:
+    """Staged commands with ``accepted``: ts not below every earlier ts of the timer."""
+    c = staged.withColumn("_prev_local", F.max("ts").over(_local(end=-1)))
     summary = c.groupBy(*_KEY).agg(F.max("ts").alias("_cmax"))
     carry = summary.select(*_KEY, F.max("_cmax").over(_across()).alias("_prev_chunks"))
     c = c.join(carry, _KEY)
@@ -124,7 +150,7 @@ def replay(commands: DataFrame, chunk: int = DEFAULT_CHUNK) -> tuple[DataFrame,
     started_at, ended_at (NULL while open).  ``rejected``: timer_id, seq,
     ts, reason for commands stamped before the timer's last accepted one.
     """
-    checked = accept_commands(commands, chunk)
+    checked = accept_commands(stage_commands(commands, chunk))
     rejected = checked.where(~F.col("accepted")).select(
         "timer_id", "seq", "ts", F.lit("ts_before_last_accepted").alias("reason")
     )
