@@ -208,7 +208,9 @@ def start_entries(t: Tables, starts: DataFrame) -> Applied:
         F.lit(None).cast("timestamp").alias("ended_at"),
         "issue_id",
     )
-    appended = t.time_entries.unionByName(result.select(F.col("entry_id").alias("id"), *ENTRY_COLUMNS[1:]))
+    appended = t.time_entries.unionByName(
+        result.select(F.col("entry_id").alias("id"), *ENTRY_COLUMNS[1:]), allowMissingColumns=True
+    )
     rejects = _rejects(no_project, "unknown_project", "timer_id", "seq").unionByName(
         _rejects(bad_issue, "unknown_issue", "timer_id", "seq")
     )

@@ -38,14 +38,6 @@ UNIQUE_KEYS = {"customers": ["name"], "projects": ["name"], "issues": ["repo", "
 UNIQUE_RULE = {"customers": "unique:name", "projects": "unique:name", "issues": "unique:repo_number"}
 
 
-def _not_null_rules(name: str, df: DataFrame) -> list[DataFrame]:
-    out = []
-    for f in S.TABLES[name].fields:
-        if not f.nullable:
-            out.append(df.where(F.col(f.name).isNull()).select(F.lit(f"not_null:{f.name}").alias("rule"), "id"))
-    return out
-
-
 def _shared_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     """Rows whose key values (all non-NULL) occur in more than one row."""
     cond = F.lit(True)
@@ -61,6 +53,20 @@ def _dangling(child: DataFrame, col: str, parent: DataFrame) -> DataFrame:
     return child.where(F.col(col).isNotNull()).join(ids, col, "left_anti")
 
 
+def _row_rules(name: str, df: DataFrame) -> DataFrame:
+    """Rules a row breaks on its own (NOT NULL and checks), found in one pass over the table."""
+    rules: list[Column] = []
+    for f in S.TABLES[name].fields:
+        if not f.nullable:
+            rules.append(F.when(F.col(f.name).isNull(), F.lit(f"not_null:{f.name}")))
+    if name == "time_entries":
+        rules.append(F.when(F.col("ended_at") < F.col("started_at"), F.lit("check:ended_at")))
+    if name == "notes":
+        rules.append(F.when(F.col("project_id").isNull() & F.col("customer_id").isNull(), F.lit("check:owner")))
+    broken = F.filter(F.array(*rules), lambda r: r.isNotNull())
+    return df.select("id", F.explode(broken).alias("rule"))
+
+
 def integrity_violations(t: Tables) -> DataFrame:
     """One row per distinct (table_name, rule, id) breaking a declared rule."""
     tables = dict(t.items())
@@ -71,7 +77,7 @@ def integrity_violations(t: Tables) -> DataFrame:
             parts.append(f.select(F.lit(name).alias("table_name"), "rule", F.col("id").cast("long").alias("id")))
 
     for name, df in tables.items():
-        add(name, _not_null_rules(name, df))
+        add(name, [_row_rules(name, df)])
         add(name, [_shared_keys(df, ["id"]).select(F.lit("primary_key").alias("rule"), "id")])
         if name in UNIQUE_KEYS:
             add(name, [_shared_keys(df, UNIQUE_KEYS[name]).select(F.lit(UNIQUE_RULE[name]).alias("rule"), "id")])
@@ -80,13 +86,6 @@ def integrity_violations(t: Tables) -> DataFrame:
             child,
             [_dangling(tables[child], col, tables[parent]).select(F.lit(f"foreign_key:{col}").alias("rule"), "id")],
         )
-    te = tables["time_entries"]
-    add("time_entries", [te.where(F.col("ended_at") < F.col("started_at")).select(F.lit("check:ended_at").alias("rule"), "id")])
-    notes = tables["notes"]
-    add(
-        "notes",
-        [notes.where(F.col("project_id").isNull() & F.col("customer_id").isNull()).select(F.lit("check:owner").alias("rule"), "id")],
-    )
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -35,7 +35,7 @@ from worklog.functions.timing import (
     us_to_secs,
 )
 from worklog.plans.common import entries_from, filter_period, issue_dim, project_dim, run_clock, tables_at
-from worklog.sources.tables import Tables
+from worklog.sources.tables import Tables, declared
 
 # --------------------------------------------------------------------------
 # The reporting view
@@ -379,7 +379,7 @@ def run_time_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_filter_period(spark: SparkSession, folder: str) -> DataFrame:
     t = tables_at(spark, folder)
-    return filter_period(t.time_entries, run_clock(spark), REPORT_PERIOD)
+    return declared(filter_period(t.time_entries, run_clock(spark), REPORT_PERIOD), "time_entries")
 
 
 def run_entries_since(spark: SparkSession, folder: str) -> DataFrame:

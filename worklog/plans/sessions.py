@@ -219,7 +219,8 @@ def timer_replay(t: Tables, commands: DataFrame, chunk: int = DEFAULT_CHUNK) ->
         result, [F.col("started_at"), F.col("timer_id"), F.col("start_seq")], max_id(t.time_entries), "id"
     )
     appended = t.time_entries.unionByName(
-        entries.select("id", "project_id", "description", "started_at", "ended_at", "issue_id")
+        entries.select("id", "project_id", "description", "started_at", "ended_at", "issue_id"),
+        allowMissingColumns=True,
     )
     return Applied(result, {"projects": ensured.tables["projects"], "time_entries": appended}, rejected)
 

@@ -46,9 +46,22 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read Parquet with a declared schema, ignoring any extra partition column."""
+    """Read Parquet with a declared schema.
+
+    A ``start_date`` partition column of time entries written by
+    ``write_table`` is kept as a trailing column, so that period filters can
+    prune whole date partitions; other undeclared columns are dropped.
+    """
     df = spark.read.schema(schema).parquet(path)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+    if START_DATE in df.columns and START_DATE not in schema.fieldNames():
+        cols.append(F.col(START_DATE))
+    return df.select(*cols)
+
+
+def declared(df: DataFrame, table: str) -> DataFrame:
+    """Only the declared columns of ``table``, in order."""
+    return df.select(*S.ALL[table].fieldNames())
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -169,14 +182,15 @@ def write_table(
         # task, and a quiet day still yields few files.
         salt = F.pmod(F.xxhash64("id"), F.lit(files_per_day))
         (
-            df.withColumn(START_DATE, F.to_date(F.col("started_at")))
+            declared(df, name)
+            .withColumn(START_DATE, F.to_date(F.col("started_at")))
             .repartition(F.col(START_DATE), salt)
             .write.mode(mode)
             .partitionBy(START_DATE)
             .parquet(path)
         )
     else:
-        df.write.mode(mode).parquet(path)
+        declared(df, name).write.mode(mode).parquet(path)
     return path
 
 
@@ -212,7 +226,7 @@ def write_and_verify(tables: Tables, target: str) -> DataFrame:
     back = read_tables(spark, target)
     parts = []
     for name, df in tables.items():
-        summary = _count_and_compare(df, getattr(back, name))
+        summary = _count_and_compare(declared(df, name), declared(getattr(back, name), name))
         parts.append(summary.select(F.lit(name).alias("table_name"), "row_count", "same"))
     out = parts[0]
     for p in parts[1:]:
@@ -224,6 +238,7 @@ __all__ = [
     "START_DATE",
     "Tables",
     "conform_schema",
+    "declared",
     "load_tables",
     "new_folder",
     "read_jdbc_table",
