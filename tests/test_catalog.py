@@ -38,6 +38,7 @@ def test_suggest_projects_case_insensitive(spark):
     from worklog import schema as S
     import datetime as dt
 
+    # Made-up projects and entries: two names differing only in case.
     t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
     projects = spark.createDataFrame(
         [(1, "api", None, t0, None), (2, "Web", None, t0, None), (4, "API", None, t0, None), (5, "docs", None, t0, None)],

@@ -53,6 +53,7 @@ def test_extract_results_cases(spark):
     assert got[3, 4].detail == "Exit-Code 2"
 
 
+# Made-up final replies of the drafting assistant.
 @pytest.mark.parametrize(
     "text, status, title, body",
     [
@@ -71,6 +72,7 @@ def test_extract_drafts_cases(spark, text, status, title, body):
     assert (row.status, row.title, row.body) == (status, title, body)
 
 
+# Made-up submissions: repository texts in valid and malformed shapes.
 @pytest.mark.parametrize(
     "repo, title, status",
     [(" acme/api.v2 ", "t", "valid"), ("büro/app", "t", "valid"), ("acme", "t", "bad_repo"),
@@ -84,6 +86,7 @@ def test_validate_submissions_cases(spark, repo, title, status):
 
 
 def test_backlink_on_empty_and_filled_bodies(spark):
+    # Made-up notes and created issues.
     t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
     notes = spark.createDataFrame(
         [(1, 1, None, "Login bug", "Fails on retry", t0, t0), (2, 1, None, "x", "", t0, t0)], S.NOTES

@@ -1,6 +1,6 @@
 """The text rules of ``worklog.functions.text`` spelled for DuckDB SQL.
 
-Used by the reference statements that restate what the jobs return.
+Used by the SQL statements that restate what the jobs return.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the catalog jobs return."""
+"""SQL (DuckDB dialect) stating what the catalog jobs return."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the drafting jobs return.
+"""SQL (DuckDB dialect) stating what the drafting jobs return.
 
 JSON is read with DuckDB's JSON functions and text with RE2 patterns, so the
 statements restate the rules independently of the Spark expressions.

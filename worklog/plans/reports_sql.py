@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the report jobs return.
+"""SQL (DuckDB dialect) stating what the report jobs return.
 
 Each constant reads the exported tables as views under their own names and
 is written independently of the Spark code, as a second statement of the

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the storage jobs."""
+"""SQL (DuckDB dialect) for the storage jobs."""
 
 from __future__ import annotations
 
