@@ -1,6 +1,6 @@
 """Relational building blocks shared by the jobs."""
 
-from worklog.operators.dedupe import distinct_rows, one_per_key
+from worklog.operators.dedupe import distinct_rows, one_per_key, one_per_key_wide
 from worklog.operators.ranking import dense_new_ids, max_id, ordered_rank, ordered_rank_within
 
-__all__ = ["dense_new_ids", "distinct_rows", "max_id", "one_per_key", "ordered_rank", "ordered_rank_within"]
+__all__ = ["dense_new_ids", "distinct_rows", "max_id", "one_per_key", "one_per_key_wide", "ordered_rank", "ordered_rank_within"]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from worklog.clock import Clock
 from worklog.functions.timing import ts_literal
-from worklog.operators.dedupe import one_per_key
+from worklog.operators.dedupe import one_per_key, one_per_key_wide
 from worklog.sources.tables import START_DATE, Tables, read_table, read_tables
 from worklog.session import use_utc
 
@@ -46,16 +46,17 @@ def log_at(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
-def entries_from(te: DataFrame, clock: Clock | None = None, period: str = "all") -> DataFrame:
+def entries_from(te: DataFrame, clock: Clock | None = None, period: str = "all", wide: bool = False) -> DataFrame:
     """Time entries started in the period, one row per id.
 
     The period filter runs before the de-duplication so that it reaches the
     scan (a filter on a non-key column cannot pass an aggregate).  Copies are
-    exact, so filtering first gives the same rows.
+    exact, so filtering first gives the same rows.  ``wide`` is for outputs
+    that keep the descriptions: then only ids and repeated rows are shuffled.
     """
     if clock is not None:
         te = filter_period(te, clock, period)
-    return one_per_key(te, ["id"])
+    return one_per_key_wide(te, ["id"]) if wide else one_per_key(te, ["id"])
 
 
 def start_bound(clock: Clock, period: str) -> dt.datetime | None:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from worklog.functions.labels import label
 from worklog.functions.text import WS_CLASS, strip, strip_or_empty
-from worklog.operators.dedupe import one_per_key
+from worklog.operators.dedupe import one_per_key_wide
 from worklog.operators.scan import DEFAULT_CHUNK, running_last
 from worklog.plans.changes import Applied, create_issues, set_project_repos
 from worklog.plans.common import log_at, output_base, tables_at
@@ -93,7 +93,7 @@ def draft_requests(t: Tables, lang: str = "en") -> DataFrame:
 def chat_transcripts(turns: DataFrame, lang: str = "en", assistant_name: str = DEFAULT_ASSISTANT) -> DataFrame:
     """One Markdown transcript per conversation: '**who:**', a blank line, the text; turns joined by '---'."""
     lg = _lang(lang)
-    t = one_per_key(turns, ["conv_id", "turn"])
+    t = one_per_key_wide(turns, ["conv_id", "turn"])
     text = F.when(F.col("role") == "user", strip("text")).otherwise(F.col("text"))
     who = (
         F.when(F.col("role") == "user", F.lit(label("you", lg)))
@@ -144,7 +144,7 @@ def extract_results(replies: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame
     characters of stripped stdout, and 'Exit-Code n'.  The session id runs
     along each conversation; only ``ok`` rows with a session id change it.
     """
-    r = one_per_key(replies, ["conv_id", "turn"])
+    r = one_per_key_wide(replies, ["conv_id", "turn"])
     events = F.try_variant_get(F.try_parse_json("stdout"), "$", "array<variant>")
     results = F.filter(events, lambda x: F.try_variant_get(x, "$.type", "string") == F.lit("result"))
     last = F.try_element_at(results, F.lit(-1))
@@ -276,7 +276,7 @@ def register_issues(t: Tables, receipts: DataFrame, forge: str = DEFAULT_FORGE)
     ``status`` (created, failed, rejected), ``number``, ``url``, ``detail``.
     """
     pattern = _url_regex(forge)
-    r = one_per_key(receipts, ["seq"])
+    r = one_per_key_wide(receipts, ["seq"])
     url = F.regexp_extract("stdout", "(" + pattern + ")", 1)
     digits = F.regexp_extract("stdout", pattern, 1)
     number = F.when(url != "", digits).try_cast("int")

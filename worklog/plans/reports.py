@@ -49,7 +49,7 @@ def time_report(t: Tables, clock: Clock, period: str = "all", view_name: str | N
     it is negative for an end before the start.  The frame is also registered
     as a temporary view (``view_name``) for ad-hoc SQL.
     """
-    e = entries_from(t.time_entries, clock, period)
+    e = entries_from(t.time_entries, clock, period, wide=True)
     out = (
         e.join(project_dim(t.projects, t.customers), "project_id", "inner")
         .join(issue_dim(t.issues), "issue_id", "left")
