@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from worklog import schema as S
 from worklog.functions.text import WS_CLASS, strip
 from worklog.plans.common import output_base, tables_at
-from worklog.sources.tables import Tables, new_folder, read_table, table_path, write_table
+from worklog.sources.tables import PARENTS_FIRST, Tables, new_folder, read_table, table_path, write_table
 
 # (child table, column, parent table, delete rule of the parent)
 FOREIGN_KEYS = [
@@ -184,7 +184,7 @@ def cascade_delete(
 
 # Parents before children, so each table is checked against its parents'
 # final kept rows.
-INGEST_ORDER = ["customers", "projects", "notes", "issues", "time_entries"]
+INGEST_ORDER = PARENTS_FIRST
 
 
 def _quarantine_reasons(name: str, rows: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:

@@ -22,6 +22,9 @@ from worklog.functions.timing import ts_literal
 
 START_DATE = "start_date"
 
+# Tables ordered so that every referenced table comes before its referrers.
+PARENTS_FIRST = ["customers", "projects", "notes", "issues", "time_entries"]
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -194,12 +197,22 @@ def write_table(
     return path
 
 
-def write_tables(tables: Tables, target: str) -> dict[str, str]:
-    """Persist the five tables below ``target``, which must not exist yet."""
+def write_tables(tables: Tables, target: str, properties: dict[str, str] | None = None) -> dict[str, str]:
+    """Persist the five tables below a new folder ``target``, or into a database (``jdbc:`` URL).
+
+    A database write appends each table with Spark's JDBC writer, one
+    connection per task; parents are written before children so that
+    declared foreign keys hold at every step.
+    """
     spark = tables.customers.sparkSession
     from worklog.session import use_utc
 
     use_utc(spark)
+    if target.startswith("jdbc:"):
+        frames = dict(tables.items())
+        for name in PARENTS_FIRST:
+            declared(frames[name], name).write.jdbc(target, name, mode="append", properties=dict(properties or {}))
+        return {name: f"{target}#{name}" for name in PARENTS_FIRST}
     return {name: write_table(df, target, name) for name, df in tables.items()}
 
 
