@@ -132,3 +132,49 @@ def test_example_timer_restart_and_late_repeat(spark, scratch):
     assert kinds == [(3, "opened"), (4, "closed"), (4, "rejected"), (5, "opened"), (6, "closed"), (7, "opened")]
     sessions = sorted((r.start_seq, r.project, r.description) for r in ST.sessions_from_events(events).collect())
     assert sessions == [(3, "api", "final"), (5, "ops", "deploy"), (7, "api", "review")]
+
+
+def test_stream_entries_equal_batch_replay_across_restart(spark, data_root, scratch):
+    from worklog.sources.tables import read_tables
+
+    folder = os.path.join(data_root, "odd")
+    t = read_tables(spark, folder)
+    commands = read_table(spark, folder, "timer_commands")
+    batches = split_commands(commands.collect(), 3)
+    source, work = os.path.join(scratch, "in"), os.path.join(scratch, "work")
+    os.makedirs(source)
+
+    def upsert():
+        q = (
+            ST.event_stream(spark, work + "/events")
+            .writeStream.foreachBatch(ST.entries_upsert_batch(t.projects, work + "/entries"))
+            .option("checkpointLocation", work + "/cp-entries")
+            .trigger(availableNow=True)
+            .start()
+        )
+        q.awaitTermination()
+
+    for i, b in enumerate(batches[:2]):
+        write_batch(b, os.path.join(source, f"batch-{i}.parquet"))
+    run_events(spark, source, work)
+    upsert()
+    write_batch(batches[2], os.path.join(source, "batch-2.parquet"))
+    run_events(spark, source, work)
+    upsert()
+
+    got = ST.current_entries(work + "/entries", spark)
+    want = R.timer_replay(t, commands, 3).result
+    cols = ["timer_id", "start_seq", "project", "issue_id", "description", "started_at", "ended_at"]
+    assert norm_rows([tuple(r) for r in got.select(*cols).collect()]) == norm_rows(
+        [tuple(r) for r in want.select(*cols).collect()]
+    )
+    assert got.count() == got.select("timer_id", "start_seq").distinct().count()
+    known = {r.name: r.id for r in t.projects.collect()}
+    top = max(known.values())
+    fresh = {}
+    for r in got.collect():
+        if r.project in known:
+            assert r.project_id == known[r.project]
+        else:
+            assert r.project_id > top and fresh.setdefault(r.project, r.project_id) == r.project_id
+    assert len(set(fresh.values())) == len(fresh)
