@@ -23,6 +23,7 @@ RUNS = {
     "daily_project_hours": R.run_daily_project_hours,
     "customer_monthly_hours": R.run_customer_monthly_hours,
     "repo_hours": R.run_repo_hours,
+    "distinct_projects_per_day": R.run_distinct_projects_per_day,
     "stale_open_entries": R.run_stale_open_entries,
     "cross_project_bookings": R.run_cross_project_bookings,
     "unbooked_open_issues": R.run_unbooked_open_issues,

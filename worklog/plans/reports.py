@@ -306,13 +306,22 @@ def entry_duration_quantiles(t: Tables, accuracy: int = 10_000) -> DataFrame:
     )
 
 
-def distinct_projects_per_day(te: DataFrame, clock: Clock, rsd: float = 0.01) -> DataFrame:
-    """Per local start day: exact entry count and a HyperLogLog estimate of distinct projects."""
+def distinct_projects_per_day(te: DataFrame, clock: Clock) -> DataFrame:
+    """Per local start day: the number of entries and of distinct projects.
+
+    The distinct count is exact, computed in two aggregation levels: entries
+    are first reduced to one row per (day, project) with counts, partially on
+    every partition, and only those rows are counted per day.  That shuffles
+    no more than a sketch would at daily granularity, and a busy day is
+    spread over its projects.  (A HyperLogLog sketch misses small daily
+    counts by a project or two.)
+    """
     e = entries_from(te)
     day = F.to_date(local_wall("started_at", clock.tz)).alias("day")
-    return e.groupBy(day).agg(
-        F.count(F.lit(1)).alias("entries"),
-        F.approx_count_distinct("project_id", rsd).cast("long").alias("projects"),
+    per_project = e.groupBy(day, "project_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_project.groupBy("day").agg(
+        F.sum("n").cast("long").alias("entries"),
+        F.count("project_id").cast("long").alias("projects"),
     )
 
 

@@ -147,6 +147,13 @@ WITH g AS (
 SELECT month, customer, projects, {_ROUND_HOURS} AS hours FROM g
 """
 
+DISTINCT_PROJECTS_PER_DAY_SQL = """
+SELECT CAST(timezone('{tz}', started_at) AS DATE) AS day, count(*) AS entries,
+       count(DISTINCT project_id) AS projects
+FROM (SELECT DISTINCT * FROM time_entries) e
+GROUP BY 1
+"""
+
 REPO_HOURS_SQL = f"""
 SELECT i.repo, count(DISTINCT i.id) AS issues, count(*) AS entries,
        sum({DUR_US})::DOUBLE / 1000000 AS secs
@@ -198,6 +205,7 @@ REPORT_SQL: dict[str, str] = {
     "daily_project_hours": DAILY_PROJECT_HOURS_SQL,
     "customer_monthly_hours": CUSTOMER_MONTHLY_HOURS_SQL,
     "repo_hours": REPO_HOURS_SQL,
+    "distinct_projects_per_day": DISTINCT_PROJECTS_PER_DAY_SQL,
     "stale_open_entries": STALE_OPEN_ENTRIES_SQL,
     "cross_project_bookings": CROSS_PROJECT_BOOKINGS_SQL,
     "unbooked_open_issues": UNBOOKED_OPEN_ISSUES_SQL,
