@@ -25,8 +25,9 @@ from worklog.functions.text import blank_to_null, strip, strip_or_empty
 from worklog.functions.timing import ts_literal
 from worklog.operators.dedupe import one_per_key, one_per_key_wide
 from worklog.operators.ranking import dense_new_ids, max_id
-from worklog.plans.common import log_at, tables_at
-from worklog.sources.tables import Tables
+from worklog import schema as S
+from worklog.plans.common import log_at, output_base, tables_at
+from worklog.sources.tables import Tables, new_folder, table_path, write_table
 
 
 @dataclass(frozen=True)
@@ -38,6 +39,17 @@ class Applied:
     rejects: DataFrame | None = None
 
 
+def save_applied(spark: SparkSession, applied: Applied, label: str) -> str:
+    """Write a job's new tables and its rejects to a new folder below the output base."""
+    target = new_folder(output_base(spark), label)
+    for name, df in applied.tables.items():
+        if name in S.TABLES:
+            write_table(df, target, name)
+    if applied.rejects is not None:
+        applied.rejects.write.parquet(table_path(target, "rejects"))
+    return target
+
+
 def _rejects(df: DataFrame, reason, *keys: str) -> DataFrame:
     return df.select(*keys, reason.alias("reason") if not isinstance(reason, str) else F.lit(reason).alias("reason"))
 
@@ -442,12 +454,16 @@ def set_issue_states(issues: DataFrame, changes: DataFrame) -> Applied:
 
 def run_ensure_projects(spark: SparkSession, folder: str) -> DataFrame:
     t = tables_at(spark, folder)
-    return ensure_projects_from_commands(t.projects, log_at(spark, folder, "timer_commands")).result
+    applied = ensure_projects_from_commands(t.projects, log_at(spark, folder, "timer_commands"))
+    save_applied(spark, applied, "ensure-projects")
+    return applied.result
 
 
 def run_stop_entries(spark: SparkSession, folder: str) -> DataFrame:
     t = tables_at(spark, folder)
-    return stop_entries(t.time_entries, log_at(spark, folder, "entry_changes")).result
+    applied = stop_entries(t.time_entries, log_at(spark, folder, "entry_changes"))
+    save_applied(spark, applied, "stop-entries")
+    return applied.result
 
 
 def run_edit_descriptions(spark: SparkSession, folder: str) -> DataFrame:
@@ -462,4 +478,6 @@ def run_discard_entries(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_entry_change_merge(spark: SparkSession, folder: str) -> DataFrame:
     t = tables_at(spark, folder)
-    return merge_entry_changes(t.time_entries, log_at(spark, folder, "entry_changes")).result
+    applied = merge_entry_changes(t.time_entries, log_at(spark, folder, "entry_changes"))
+    save_applied(spark, applied, "entry-changes")
+    return applied.result

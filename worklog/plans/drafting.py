@@ -20,9 +20,9 @@ from worklog.functions.labels import label
 from worklog.functions.text import WS_CLASS, strip, strip_or_empty
 from worklog.operators.dedupe import one_per_key_wide
 from worklog.operators.scan import DEFAULT_CHUNK, running_last
-from worklog.plans.changes import Applied, create_issues, set_project_repos
+from worklog.plans.changes import Applied, create_issues, save_applied, set_project_repos
 from worklog.plans.common import log_at, output_base, tables_at
-from worklog.sources.tables import Tables, new_folder
+from worklog.sources.tables import Tables, new_folder, table_path
 
 # Prompt templates of the drafting dialog, per language.  ``{title}`` and
 # ``{body}`` are replaced by the note's texts verbatim.
@@ -401,16 +401,28 @@ def run_extract_drafts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_assistant_reply_parsing(spark: SparkSession, folder: str) -> DataFrame:
-    return assistant_reply_parsing(log_at(spark, folder, "assistant_replies"))[0]
+    """Per-conversation drafts, with the per-call table written beside them."""
+    drafts, calls = assistant_reply_parsing(log_at(spark, folder, "assistant_replies"))
+    target = new_folder(output_base(spark), "assistant-replies")
+    calls.write.parquet(table_path(target, "calls"))
+    drafts.write.parquet(table_path(target, "drafts"))
+    return drafts
 
 
 def run_validate_submissions(spark: SparkSession, folder: str) -> DataFrame:
-    return validate_submissions(log_at(spark, folder, "issue_drafts"), DRAFTING_LANG)[0]
+    """All checked submissions; the outbox and the rejects are written to a new folder."""
+    checked, outbox, rejects = validate_submissions(log_at(spark, folder, "issue_drafts"), DRAFTING_LANG)
+    target = new_folder(output_base(spark), "submissions")
+    outbox.write.parquet(table_path(target, "outbox"))
+    rejects.write.parquet(table_path(target, "rejects"))
+    return checked
 
 
 def run_register_issues(spark: SparkSession, folder: str) -> DataFrame:
     t = tables_at(spark, folder)
-    return register_issues(t, log_at(spark, folder, "issue_receipts")).result
+    applied = register_issues(t, log_at(spark, folder, "issue_receipts"))
+    save_applied(spark, applied, "register-issues")
+    return applied.result
 
 
 def run_issue_recording(spark: SparkSession, folder: str) -> DataFrame:
