@@ -24,6 +24,8 @@ RUNS = {
     "customer_monthly_hours": R.run_customer_monthly_hours,
     "repo_hours": R.run_repo_hours,
     "distinct_projects_per_day": R.run_distinct_projects_per_day,
+    "overlapping_entries": R.run_overlapping_entries,
+    "weekly_project_hours": R.run_weekly_project_hours,
     "stale_open_entries": R.run_stale_open_entries,
     "cross_project_bookings": R.run_cross_project_bookings,
     "unbooked_open_issues": R.run_unbooked_open_issues,
@@ -36,3 +38,12 @@ def test_report_matches_sql(spark, data_root, scale, name):
     folder = os.path.join(data_root, scale)
     df = RUNS[name](spark, folder)
     assert_same(df, duck(folder), render(REPORT_SQL[name], run_clock(spark)))
+
+
+@pytest.mark.parametrize("chunk", [2, 1 << 16])
+def test_overlaps_across_small_chunks(spark, data_root, chunk):
+    from worklog.sources.tables import read_tables
+
+    folder = os.path.join(data_root, "odd")
+    df = R.overlapping_entries(read_tables(spark, folder), run_clock(spark), chunk)
+    assert_same(df, duck(folder), render(REPORT_SQL["overlapping_entries"], run_clock(spark)))

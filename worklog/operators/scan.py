@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from worklog.operators.ranking import ordered_rank_within
+
 DEFAULT_CHUNK = 1 << 16
 
 
@@ -43,4 +45,32 @@ def running_last(
     )
 
 
-__all__ = ["DEFAULT_CHUNK", "running_last"]
+def running_max_before(
+    df: DataFrame,
+    key: str,
+    order: list,
+    value: str,
+    out: str,
+    chunk: int = DEFAULT_CHUNK,
+) -> DataFrame:
+    """Add ``out``: the maximum ``value`` over the rows of the same key that come earlier in ``order``.
+
+    ``order`` must be a total order within a key.  Positions come from a
+    parallel per-key rank, so the chunks are bounded even when one key holds
+    most rows; NULL for a key's first row.
+    """
+    ranked = ordered_rank_within(df, [key], order, "_pos")
+    c = ranked.withColumn("_chunk", F.floor(F.col("_pos") / F.lit(chunk)).cast("long"))
+    local = W.partitionBy(key, "_chunk").orderBy("_pos").rowsBetween(W.unboundedPreceding, -1)
+    c = c.withColumn("_local_max", F.max(value).over(local))
+    summary = c.groupBy(key, "_chunk").agg(F.max(value).alias("_chunk_max"))
+    earlier = W.partitionBy(key).orderBy("_chunk").rowsBetween(W.unboundedPreceding, -1)
+    carry = summary.select(key, "_chunk", F.max("_chunk_max").over(earlier).alias("_carry"))
+    return (
+        c.join(carry, [key, "_chunk"])
+        .withColumn(out, F.greatest("_local_max", "_carry"))
+        .drop("_chunk", "_local_max", "_carry", "_pos")
+    )
+
+
+__all__ = ["DEFAULT_CHUNK", "running_last", "running_max_before"]

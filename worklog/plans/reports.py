@@ -32,8 +32,10 @@ from worklog.functions.timing import (
     hours_2dp,
     local_wall,
     truncate_secs,
+    ts_literal,
     us_to_secs,
 )
+from worklog.operators.scan import running_max_before
 from worklog.plans.common import entries_from, filter_period, issue_dim, project_dim, run_clock, tables_at
 from worklog.sources.tables import Tables, declared
 
@@ -364,6 +366,53 @@ def cross_project_bookings(t: Tables, clock: Clock) -> DataFrame:
     )
 
 
+def overlapping_entries(t: Tables, clock: Clock, chunk: int = 1 << 16) -> DataFrame:
+    """Entries that start while an earlier entry of the same project is still running.
+
+    Entries of a project are ordered by start (ties by id); an entry overlaps
+    when the latest end among the earlier ones (a running entry ends at
+    ``as_of``) lies after its start.  ``covered_until`` is that end and
+    ``overlap_secs`` the overlapping time.  No pairs are formed: a running
+    maximum, computed in bounded chunks per project, finds every overlap.
+    """
+    e = entries_from(t.time_entries).select(
+        "id",
+        "project_id",
+        "started_at",
+        "ended_at",
+        F.coalesce("ended_at", ts_literal(clock.as_of)).alias("_end"),
+    )
+    swept = running_max_before(e, "project_id", [F.col("started_at"), F.col("id")], "_end", "covered_until", chunk)
+    names = t.projects.select(F.col("id").alias("project_id"), F.col("name").alias("project"))
+    overlap_us = F.unix_micros(F.least("_end", "covered_until")) - F.unix_micros("started_at")
+    return (
+        swept.where(F.col("covered_until") > F.col("started_at"))
+        .join(names, "project_id", "left")
+        .select(
+            "id",
+            "project_id",
+            "project",
+            "started_at",
+            "ended_at",
+            "covered_until",
+            us_to_secs(overlap_us).alias("overlap_secs"),
+        )
+    )
+
+
+def weekly_project_hours(t: Tables, clock: Clock) -> DataFrame:
+    """Entries and exact seconds per (local Monday-based week of the start, project)."""
+    e = entries_from(t.time_entries)
+    week = F.to_date(F.date_trunc("week", local_wall("started_at", clock.tz))).alias("week_start")
+    sums = e.groupBy(week, "project_id").agg(
+        F.count(F.lit(1)).alias("entries"), exact_sum_us(duration_us(clock)).alias("us")
+    )
+    names = t.projects.select(F.col("id").alias("project_id"), F.col("name").alias("project"))
+    return sums.join(names, "project_id").select(
+        "week_start", "project", "entries", us_to_secs("us").alias("secs"), hours_2dp("us").alias("hours")
+    )
+
+
 def unbooked_open_issues(t: Tables) -> DataFrame:
     """Issues in state exactly 'open' that no entry is booked on."""
     booked = t.time_entries.where(F.col("issue_id").isNotNull()).select(F.col("issue_id").alias("id"))
@@ -457,3 +506,11 @@ def run_cross_project_bookings(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_unbooked_open_issues(spark: SparkSession, folder: str) -> DataFrame:
     return unbooked_open_issues(tables_at(spark, folder))
+
+
+def run_overlapping_entries(spark: SparkSession, folder: str) -> DataFrame:
+    return overlapping_entries(tables_at(spark, folder), run_clock(spark))
+
+
+def run_weekly_project_hours(spark: SparkSession, folder: str) -> DataFrame:
+    return weekly_project_hours(tables_at(spark, folder), run_clock(spark))

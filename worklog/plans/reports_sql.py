@@ -189,6 +189,26 @@ WHERE state = 'open'
   AND NOT EXISTS (SELECT 1 FROM time_entries e WHERE e.issue_id = i.id)
 """
 
+OVERLAPPING_ENTRIES_SQL = f"""
+WITH e AS (SELECT *, coalesce(ended_at, {AS_OF}) AS stop FROM (SELECT DISTINCT * FROM time_entries)),
+s AS (SELECT e.*, max(stop) OVER (PARTITION BY project_id ORDER BY started_at, id
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS covered_until
+      FROM e)
+SELECT s.id, s.project_id, p.name AS project, s.started_at, s.ended_at, s.covered_until,
+       (epoch_us(least(s.stop, s.covered_until)) - epoch_us(s.started_at))::DOUBLE / 1000000 AS overlap_secs
+FROM s LEFT JOIN projects p ON p.id = s.project_id
+WHERE s.covered_until > s.started_at
+"""
+
+WEEKLY_PROJECT_HOURS_SQL = f"""
+WITH g AS (
+  SELECT CAST(date_trunc('week', timezone('{{tz}}', e.started_at)) AS DATE) AS week_start, p.name AS project,
+         count(*) AS entries, sum({DUR_US}) AS us
+  FROM (SELECT DISTINCT * FROM time_entries) e JOIN projects p ON p.id = e.project_id
+  GROUP BY 1, 2)
+SELECT week_start, project, entries, us::DOUBLE / 1000000 AS secs, {_ROUND_HOURS} AS hours FROM g
+"""
+
 # Query name -> statement, for every report whose result SQL can state exactly.
 REPORT_SQL: dict[str, str] = {
     "time_report": TIME_REPORT_SQL,
@@ -206,6 +226,8 @@ REPORT_SQL: dict[str, str] = {
     "customer_monthly_hours": CUSTOMER_MONTHLY_HOURS_SQL,
     "repo_hours": REPO_HOURS_SQL,
     "distinct_projects_per_day": DISTINCT_PROJECTS_PER_DAY_SQL,
+    "overlapping_entries": OVERLAPPING_ENTRIES_SQL,
+    "weekly_project_hours": WEEKLY_PROJECT_HOURS_SQL,
     "stale_open_entries": STALE_OPEN_ENTRIES_SQL,
     "cross_project_bookings": CROSS_PROJECT_BOOKINGS_SQL,
     "unbooked_open_issues": UNBOOKED_OPEN_ISSUES_SQL,
