@@ -26,6 +26,7 @@ RUNS = {
     "distinct_projects_per_day": R.run_distinct_projects_per_day,
     "overlapping_entries": R.run_overlapping_entries,
     "weekly_project_hours": R.run_weekly_project_hours,
+    "idle_gaps": R.run_idle_gaps,
     "stale_open_entries": R.run_stale_open_entries,
     "cross_project_bookings": R.run_cross_project_bookings,
     "unbooked_open_issues": R.run_unbooked_open_issues,

@@ -400,6 +400,32 @@ def overlapping_entries(t: Tables, clock: Clock, chunk: int = 1 << 16) -> DataFr
     )
 
 
+def idle_gaps(te: DataFrame, clock: Clock, min_minutes: float = 30, chunk: int = 1 << 16) -> DataFrame:
+    """Per local start day, the idle stretches between entries longer than ``min_minutes``.
+
+    Entries of a day (all projects) are ordered by start, ties by id; a gap
+    opens where an entry starts after the latest end of every earlier entry
+    of that day (a running entry ends at ``as_of``).  ``gap_start`` is that
+    latest end, ``gap_end`` the next start.  A running maximum in bounded
+    chunks per day finds every gap without comparing pairs.
+    """
+    e = entries_from(te).select(
+        "id",
+        F.to_date(local_wall("started_at", clock.tz)).alias("day"),
+        "started_at",
+        F.coalesce("ended_at", ts_literal(clock.as_of)).alias("_end"),
+    )
+    swept = running_max_before(e, "day", [F.col("started_at"), F.col("id")], "_end", "gap_start", chunk)
+    gap_us = F.unix_micros("started_at") - F.unix_micros("gap_start")
+    return swept.where(gap_us > F.lit(int(min_minutes * 60 * 1_000_000))).select(
+        "day",
+        "gap_start",
+        F.col("started_at").alias("gap_end"),
+        F.col("id").alias("next_entry_id"),
+        us_to_secs(gap_us).alias("gap_secs"),
+    )
+
+
 def weekly_project_hours(t: Tables, clock: Clock) -> DataFrame:
     """Entries and exact seconds per (local Monday-based week of the start, project)."""
     e = entries_from(t.time_entries)
@@ -512,5 +538,9 @@ def run_overlapping_entries(spark: SparkSession, folder: str) -> DataFrame:
     return overlapping_entries(tables_at(spark, folder), run_clock(spark))
 
 
+def run_idle_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return idle_gaps(tables_at(spark, folder).time_entries, run_clock(spark))
+
+
 def run_weekly_project_hours(spark: SparkSession, folder: str) -> DataFrame:
     return weekly_project_hours(tables_at(spark, folder), run_clock(spark))

@@ -209,6 +209,18 @@ WITH g AS (
 SELECT week_start, project, entries, us::DOUBLE / 1000000 AS secs, {_ROUND_HOURS} AS hours FROM g
 """
 
+IDLE_GAPS_SQL = f"""
+WITH e AS (SELECT id, CAST(timezone('{{tz}}', started_at) AS DATE) AS day, started_at,
+                  coalesce(ended_at, {AS_OF}) AS stop
+           FROM (SELECT DISTINCT * FROM time_entries)),
+s AS (SELECT e.*, max(stop) OVER (PARTITION BY day ORDER BY started_at, id
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS gap_start
+      FROM e)
+SELECT day, gap_start, started_at AS gap_end, id AS next_entry_id,
+       (epoch_us(started_at) - epoch_us(gap_start))::DOUBLE / 1000000 AS gap_secs
+FROM s WHERE epoch_us(started_at) - epoch_us(gap_start) > 1800000000
+"""
+
 # Query name -> statement, for every report whose result SQL can state exactly.
 REPORT_SQL: dict[str, str] = {
     "time_report": TIME_REPORT_SQL,
@@ -228,6 +240,7 @@ REPORT_SQL: dict[str, str] = {
     "distinct_projects_per_day": DISTINCT_PROJECTS_PER_DAY_SQL,
     "overlapping_entries": OVERLAPPING_ENTRIES_SQL,
     "weekly_project_hours": WEEKLY_PROJECT_HOURS_SQL,
+    "idle_gaps": IDLE_GAPS_SQL,
     "stale_open_entries": STALE_OPEN_ENTRIES_SQL,
     "cross_project_bookings": CROSS_PROJECT_BOOKINGS_SQL,
     "unbooked_open_issues": UNBOOKED_OPEN_ISSUES_SQL,
