@@ -36,8 +36,8 @@ from worklog.functions.timing import (
     us_to_secs,
 )
 from worklog.operators.scan import running_max_before
-from worklog.plans.common import entries_from, filter_period, issue_dim, project_dim, run_clock, tables_at
-from worklog.sources.tables import Tables, declared
+from worklog.plans.common import entries_from, filter_period, issue_dim, output_base, project_dim, run_clock, tables_at
+from worklog.sources.tables import Tables, declared, new_folder, table_path
 
 # --------------------------------------------------------------------------
 # The reporting view
@@ -499,7 +499,13 @@ def run_open_entry(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_history_report(spark: SparkSession, folder: str) -> DataFrame:
-    return history_report(tables_at(spark, folder), run_clock(spark), REPORT_PERIOD, REPORT_LANG).timesheet
+    """The timesheet of the period report; the three totals under the same clock go to a new folder."""
+    report = history_report(tables_at(spark, folder), run_clock(spark), REPORT_PERIOD, REPORT_LANG)
+    target = new_folder(output_base(spark), "history-report")
+    report.project_totals.write.parquet(table_path(target, "project_totals"))
+    report.issue_totals.write.parquet(table_path(target, "issue_totals"))
+    report.period_total.write.parquet(table_path(target, "period_total"))
+    return report.timesheet
 
 
 def run_daily_project_hours(spark: SparkSession, folder: str) -> DataFrame:
