@@ -22,4 +22,14 @@ def strip_sql(expr: str) -> str:
     return f"trim({expr}, {WS_CHARS_SQL})"
 
 
-__all__ = ["LINE_BREAK_RE2", "WS_CHARS_SQL", "WS_RE2", "strip_sql"]
+def naive_utc(sql: str, columns: list[str]) -> str:
+    """``sql`` with the listed instant columns given as UTC wall-clock timestamps without zone.
+
+    Spark hands timestamps to Python as naive UTC values under a UTC session;
+    this makes DuckDB's results directly comparable.
+    """
+    replaced = ", ".join(f"timezone('UTC', {c}) AS {c}" for c in columns)
+    return f"SELECT * REPLACE ({replaced}) FROM ({sql}) q"
+
+
+__all__ = ["LINE_BREAK_RE2", "WS_CHARS_SQL", "WS_RE2", "naive_utc", "strip_sql"]

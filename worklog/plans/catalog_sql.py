@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from worklog.functions.sqltext import naive_utc
+
 from worklog.functions.sqltext import strip_sql
 
 PROJECTS_WITH_CUSTOMERS_SQL = """
@@ -52,6 +54,6 @@ CATALOG_SQL: dict[str, str] = {
     "customer_tree": CUSTOMER_TREE_SQL,
     "resolve_project_ids": RESOLVE_PROJECT_IDS_SQL,
     "booking_targets": BOOKING_TARGETS_SQL,
-    "projects_by_recency": PROJECTS_BY_RECENCY_SQL,
+    "projects_by_recency": naive_utc(PROJECTS_BY_RECENCY_SQL, ["last_used"]),
     "list_customers": LIST_CUSTOMERS_SQL,
 }

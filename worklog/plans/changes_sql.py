@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from worklog.functions.sqltext import naive_utc
+
 from worklog.functions.sqltext import strip_sql
 
 ENSURE_PROJECTS_SQL = f"""
@@ -61,9 +63,9 @@ WHERE e.id NOT IN (SELECT entry_id FROM d)
 """
 
 CHANGES_SQL: dict[str, str] = {
-    "ensure_projects": ENSURE_PROJECTS_SQL,
-    "stop_entries": STOP_ENTRIES_SQL,
-    "edit_descriptions": EDIT_DESCRIPTIONS_SQL,
-    "discard_entries": DISCARD_ENTRIES_SQL,
-    "entry_change_merge": ENTRY_CHANGE_MERGE_SQL,
+    "ensure_projects": naive_utc(ENSURE_PROJECTS_SQL, ["created_at"]),
+    "stop_entries": naive_utc(STOP_ENTRIES_SQL, ["started_at", "ended_at"]),
+    "edit_descriptions": naive_utc(EDIT_DESCRIPTIONS_SQL, ["started_at", "ended_at"]),
+    "discard_entries": naive_utc(DISCARD_ENTRIES_SQL, ["started_at", "ended_at"]),
+    "entry_change_merge": naive_utc(ENTRY_CHANGE_MERGE_SQL, ["started_at", "ended_at"]),
 }

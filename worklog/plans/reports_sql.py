@@ -8,6 +8,8 @@ the period-dependent statements use the period ``month``.
 
 from __future__ import annotations
 
+from worklog.functions.sqltext import naive_utc
+
 from worklog.clock import Clock
 
 AS_OF = "TIMESTAMPTZ '{as_of}'"
@@ -223,25 +225,25 @@ FROM s WHERE epoch_us(started_at) - epoch_us(gap_start) > 1800000000
 
 # Query name -> statement, for every report whose result SQL can state exactly.
 REPORT_SQL: dict[str, str] = {
-    "time_report": TIME_REPORT_SQL,
-    "filter_period": FILTER_PERIOD_SQL,
-    "entries_since": ENTRIES_SINCE_SQL,
+    "time_report": naive_utc(TIME_REPORT_SQL, ["started_at", "ended_at"]),
+    "filter_period": naive_utc(FILTER_PERIOD_SQL, ["started_at", "ended_at"]),
+    "entries_since": naive_utc(ENTRIES_SINCE_SQL, ["started_at", "ended_at"]),
     "timesheet": TIMESHEET_SQL,
     "project_totals": PROJECT_TOTALS_SQL,
     "issue_totals": ISSUE_TOTALS_SQL,
     "today_seconds": TODAY_SECONDS_SQL,
     "period_total": PERIOD_TOTAL_SQL,
     "monthly_hours": MONTHLY_HOURS_SQL,
-    "open_entry": OPEN_ENTRY_SQL,
+    "open_entry": naive_utc(OPEN_ENTRY_SQL, ["started_at"]),
     "history_report": HISTORY_REPORT_SQL,
     "daily_project_hours": DAILY_PROJECT_HOURS_SQL,
     "customer_monthly_hours": CUSTOMER_MONTHLY_HOURS_SQL,
     "repo_hours": REPO_HOURS_SQL,
     "distinct_projects_per_day": DISTINCT_PROJECTS_PER_DAY_SQL,
-    "overlapping_entries": OVERLAPPING_ENTRIES_SQL,
+    "overlapping_entries": naive_utc(OVERLAPPING_ENTRIES_SQL, ["started_at", "ended_at", "covered_until"]),
     "weekly_project_hours": WEEKLY_PROJECT_HOURS_SQL,
-    "idle_gaps": IDLE_GAPS_SQL,
-    "stale_open_entries": STALE_OPEN_ENTRIES_SQL,
+    "idle_gaps": naive_utc(IDLE_GAPS_SQL, ["gap_start", "gap_end"]),
+    "stale_open_entries": naive_utc(STALE_OPEN_ENTRIES_SQL, ["started_at"]),
     "cross_project_bookings": CROSS_PROJECT_BOOKINGS_SQL,
     "unbooked_open_issues": UNBOOKED_OPEN_ISSUES_SQL,
 }
