@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worklog.functions.labels import label
-from worklog.functions.text import WHITESPACE, strip
+from worklog.functions.text import LINE_BREAK_CLASS, WHITESPACE, strip
 from worklog.functions.timing import local_wall
 from worklog.operators.dedupe import one_per_key
 from worklog.operators.matching import substring_matches
@@ -213,8 +213,6 @@ def repo_lines(listings: DataFrame) -> DataFrame:
     Lines split at every Unicode line break; those containing '/' are kept,
     stripped and sorted by code point; repeats stay.  All inside the row.
     """
-    from worklog.functions.text import LINE_BREAK_CLASS
-
     lines = F.split(F.col("stdout"), LINE_BREAK_CLASS)
     kept = F.filter(lines, lambda ln: F.contains(ln, F.lit("/")))
     cleaned = F.transform(kept, lambda ln: F.btrim(ln, F.lit(WHITESPACE)))

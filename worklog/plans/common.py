@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from worklog.clock import Clock
 from worklog.functions.timing import ts_literal
 from worklog.operators.dedupe import one_per_key, one_per_key_wide
+from worklog.session import checkpoint_dir, use_utc
 from worklog.sources.tables import START_DATE, Tables, read_table, read_tables
-from worklog.session import use_utc
 
 # The clock used when a run names none: the end of the last exported day in
 # the timer's home zone.  Live reports pass their own clock.
@@ -30,8 +30,6 @@ def run_clock(spark: SparkSession, clock: Clock | None = None) -> Clock:
 
 def output_base(spark: SparkSession) -> str:
     """Where runs write their tables: ``worklog.output_dir``, else below the shared checkpoint folder."""
-    from worklog.session import checkpoint_dir
-
     configured = spark.conf.get("worklog.output_dir", None)
     return configured or checkpoint_dir(spark).rstrip("/") + "/worklog-output"
 

@@ -22,7 +22,7 @@ from worklog.operators.dedupe import one_per_key_wide
 from worklog.operators.scan import DEFAULT_CHUNK, running_last
 from worklog.plans.changes import Applied, create_issues, save_applied, set_project_repos
 from worklog.plans.common import log_at, output_base, tables_at
-from worklog.sources.tables import Tables, new_folder, table_path
+from worklog.sources.tables import Tables, new_folder, table_path, write_tables
 
 # Prompt templates of the drafting dialog, per language.  ``{title}`` and
 # ``{body}`` are replaced by the note's texts verbatim.
@@ -426,8 +426,6 @@ def run_register_issues(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_issue_recording(spark: SparkSession, folder: str) -> DataFrame:
-    from worklog.sources.tables import write_tables
-
     t = tables_at(spark, folder)
     applied = issue_recording(t, log_at(spark, folder, "issue_receipts"))
     target = new_folder(output_base(spark), "issue-recording")
