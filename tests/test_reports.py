@@ -48,3 +48,23 @@ def test_overlaps_across_small_chunks(spark, data_root, chunk):
     folder = os.path.join(data_root, "odd")
     df = R.overlapping_entries(read_tables(spark, folder), run_clock(spark), chunk)
     assert_same(df, duck(folder), render(REPORT_SQL["overlapping_entries"], run_clock(spark)))
+
+
+@pytest.mark.parametrize("period", ["today", "month"])
+def test_history_report_parts_equal_the_single_reports(spark, data_root, period):
+    from worklog.sources.tables import read_tables
+
+    from oracle import norm_rows
+
+    t = read_tables(spark, os.path.join(data_root, "odd"))
+    clock = run_clock(spark)
+    report = R.history_report(t, clock, period, "en")
+    pairs = [
+        (report.timesheet, R.timesheet(t, clock, period, "en")),
+        (report.project_totals, R.project_totals(t, clock, period)),
+        (report.issue_totals, R.issue_totals(t, clock, period)),
+        (report.period_total, R.period_total(t, clock, period)),
+    ]
+    for got, want in pairs:
+        assert norm_rows([tuple(r) for r in got.collect()]) == norm_rows([tuple(r) for r in want.collect()])
+    report.release()

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -213,21 +214,62 @@ def open_entry(t: Tables) -> DataFrame:
 
 @dataclass(frozen=True)
 class HistoryReport:
-    """All outputs of one period report, computed under one clock."""
+    """All outputs of one period report, computed under one clock from one shared base."""
 
     timesheet: DataFrame
     project_totals: DataFrame
     issue_totals: DataFrame
     period_total: DataFrame
+    base: DataFrame
+
+    def release(self) -> None:
+        """Drop the cached base once every output has been consumed."""
+        self.base.unpersist()
 
 
 def history_report(t: Tables, clock: Clock, period: str, lang: str = "en") -> HistoryReport:
-    """The period report: timesheet rows plus project, issue and period totals."""
+    """The period report: timesheet rows plus project, issue and period totals.
+
+    The period's entries are read, de-duplicated and joined to their names
+    once; that base is kept (memory, spilling to disk) and all four outputs
+    derive from it, so they agree on every entry and on the clock.  Totals
+    group by names, which identify projects and issues uniquely.
+    """
+    base = time_report(t, clock, period, view_name=None).persist(StorageLevel.MEMORY_AND_DISK)
+    listed = base.select(
+        "id", "started_at", "ended_at", us_to_secs("duration_us").alias("secs"), "project", "customer",
+        "description", "issue_repo", "issue_number", "issue_title",
+    ).orderBy(F.col("started_at").desc(), F.col("id").desc())
+    totals = (
+        base.groupBy("project")
+        .agg(exact_sum_us("duration_us").alias("us"))
+        .select("project", us_to_secs("us").alias("secs"))
+        .withColumn("label", fmt_hours("secs"))
+        .orderBy(F.col("secs").desc(), F.col("project").asc())
+    )
+    issues = (
+        base.where(F.col("issue_number").isNotNull())
+        .groupBy("issue_repo", "issue_number", "issue_title", "project")
+        .agg(exact_sum_us("duration_us").alias("us"))
+        .select("issue_repo", "issue_number", "issue_title", "project", us_to_secs("us").alias("secs"))
+        .withColumn("label", fmt_hours("secs"))
+        .withColumn(
+            "issue_label",
+            F.format_string("%s#%d  %s", F.col("issue_repo"), F.col("issue_number"), F.col("issue_title")),
+        )
+        .orderBy(F.col("secs").desc(), "issue_repo", "issue_number", "project")
+    )
+    total = (
+        base.agg(exact_sum_us("duration_us").alias("us"))
+        .select(F.coalesce(us_to_secs("us"), F.lit(0.0)).alias("secs"))
+        .withColumn("label", fmt_hours("secs"))
+    )
     return HistoryReport(
-        timesheet=timesheet(t, clock, period, lang),
-        project_totals=project_totals(t, clock, period),
-        issue_totals=issue_totals(t, clock, period),
-        period_total=period_total(t, clock, period),
+        timesheet=_timesheet_rows(listed, clock, lang),
+        project_totals=totals,
+        issue_totals=issues,
+        period_total=total,
+        base=base,
     )
 
 
