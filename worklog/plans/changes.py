@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from worklog.functions.text import blank_to_null, strip, strip_or_empty
 from worklog.functions.timing import ts_literal
-from worklog.operators.dedupe import one_per_key, one_per_key_wide
+from worklog.operators.dedupe import one_per_key
 from worklog.operators.ranking import dense_new_ids, max_id
 from worklog import schema as S
 from worklog.plans.common import log_at, output_base, tables_at
@@ -40,11 +40,16 @@ class Applied:
 
 
 def save_applied(spark: SparkSession, applied: Applied, label: str) -> str:
-    """Write a job's new tables and its rejects to a new folder below the output base."""
+    """Write a job's new tables and its rejects to a new folder below the output base.
+
+    Tables are plain Parquet files here (entries ordered by start, so scans
+    still skip row groups by time); ``write_tables`` gives the date-partitioned
+    layout for a full copy.
+    """
     target = new_folder(output_base(spark), label)
     for name, df in applied.tables.items():
         if name in S.TABLES:
-            write_table(df, target, name)
+            write_table(df, target, name, by_start_date=False)
     if applied.rejects is not None:
         applied.rejects.write.parquet(table_path(target, "rejects"))
     return target
@@ -235,7 +240,7 @@ def _entry_changes(changes: DataFrame, op: str) -> DataFrame:
 
 def stop_entries(time_entries: DataFrame, changes: DataFrame) -> Applied:
     """Apply stops: end = ts and description = stripped text; an end before the start is rejected."""
-    entries = one_per_key_wide(time_entries, ["id"])
+    entries = one_per_key(time_entries, ["id"])
     stops = _entry_changes(changes, "stop").join(
         entries.select(F.col("id").alias("entry_id"), "started_at"), "entry_id"
     )
@@ -255,7 +260,7 @@ def stop_entries(time_entries: DataFrame, changes: DataFrame) -> Applied:
 
 def edit_descriptions(time_entries: DataFrame, changes: DataFrame) -> Applied:
     """Replace descriptions with stripped text, the highest ``seq`` per entry winning."""
-    entries = one_per_key_wide(time_entries, ["id"])
+    entries = one_per_key(time_entries, ["id"])
     edits = _entry_changes(changes, "edit").withColumn("_desc", strip_or_empty("description"))
     last = _last_per(edits, "entry_id", ["_desc"]).withColumnRenamed("entry_id", "id")
     out = entries.join(last, "id", "left").select(
@@ -266,7 +271,7 @@ def edit_descriptions(time_entries: DataFrame, changes: DataFrame) -> Applied:
 
 def discard_entries(time_entries: DataFrame, changes: DataFrame) -> Applied:
     """Delete the entries named by discards, open or closed."""
-    entries = one_per_key_wide(time_entries, ["id"])
+    entries = one_per_key(time_entries, ["id"])
     ids = _entry_changes(changes, "discard").select(F.col("entry_id").alias("id"))
     out = entries.join(ids, "id", "left_anti").select(*ENTRY_COLUMNS)
     return Applied(out, {"time_entries": out})
@@ -280,7 +285,7 @@ def merge_entry_changes(time_entries: DataFrame, changes: DataFrame) -> Applied:
     end; the last valid stop or edit sets the (stripped) description; a
     discard deletes the entry.
     """
-    entries = one_per_key_wide(time_entries, ["id"])
+    entries = one_per_key(time_entries, ["id"])
     ch = one_per_key(changes, ["seq"]).join(
         entries.select(F.col("id").alias("entry_id"), "started_at"), "entry_id"
     )

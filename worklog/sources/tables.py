@@ -177,18 +177,26 @@ def new_folder(base: str, prefix: str = "worklog") -> str:
 
 
 def write_table(
-    df: DataFrame, folder: str, name: str, mode: str = "errorifexists", files_per_day: int = 8
+    df: DataFrame, folder: str, name: str, mode: str = "errorifexists", by_start_date: bool = True
 ) -> str:
-    """Write one table as Parquet; time entries are partitioned by UTC start date."""
+    """Write one table as Parquet; time entries are partitioned by UTC start date.
+
+    Entries are range-partitioned by ``started_at`` first: each task writes
+    one contiguous stretch of time, so the folder holds about one file per
+    day plus one per task, and a busy day is still split over several tasks.
+    ``by_start_date=False`` writes them as plain files in the same order.
+    """
     path = table_path(folder, name)
-    if name == "time_entries":
-        # Spread each day over a few writers: a busy day must not become one
-        # task, and a quiet day still yields few files.
-        salt = F.pmod(F.xxhash64("id"), F.lit(files_per_day))
+    if name == "time_entries" and not by_start_date:
+        parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        declared(df, name).repartitionByRange(parts, "started_at", "id").write.mode(mode).parquet(path)
+    elif name == "time_entries":
+        spark = df.sparkSession
+        parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
         (
             declared(df, name)
+            .repartitionByRange(parts, "started_at", "id")
             .withColumn(START_DATE, F.to_date(F.col("started_at")))
-            .repartition(F.col(START_DATE), salt)
             .write.mode(mode)
             .partitionBy(START_DATE)
             .parquet(path)
