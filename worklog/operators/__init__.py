@@ -1,6 +1,14 @@
 """Relational building blocks shared by the jobs."""
 
 from worklog.operators.dedupe import distinct_rows, one_per_key, one_per_key_wide
+from worklog.operators.matching import substring_matches
 from worklog.operators.ranking import dense_new_ids, max_id, ordered_rank, ordered_rank_within
+from worklog.operators.scan import running_last, running_max_before
 
-__all__ = ["dense_new_ids", "distinct_rows", "max_id", "one_per_key", "one_per_key_wide", "ordered_rank", "ordered_rank_within"]
+__all__ = [
+    "dense_new_ids", "distinct_rows", "max_id", "one_per_key", "one_per_key_wide", "ordered_rank",
+    "ordered_rank_within",
+    "running_last",
+    "running_max_before",
+    "substring_matches",
+]
