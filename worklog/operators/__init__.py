@@ -6,7 +6,12 @@ from worklog.operators.ranking import dense_new_ids, max_id, ordered_rank, order
 from worklog.operators.scan import running_last, running_max_before
 
 __all__ = [
-    "dense_new_ids", "distinct_rows", "max_id", "one_per_key", "one_per_key_wide", "ordered_rank",
+    "dense_new_ids",
+    "distinct_rows",
+    "max_id",
+    "one_per_key",
+    "one_per_key_wide",
+    "ordered_rank",
     "ordered_rank_within",
     "running_last",
     "running_max_before",
