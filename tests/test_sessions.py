@@ -83,3 +83,17 @@ def test_timer_replay_assigns_projects(spark, data_root, scale):
     entries = applied.tables["time_entries"]
     assert entries.count() == t.time_entries.count() + len(rows)
     assert entries.select("id").distinct().count() == t.time_entries.select("id").distinct().count() + len(rows)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd", "sf0.01"])
+@pytest.mark.parametrize("name", ["sessionize", "timer_status"])
+def test_replay_matches_sql(spark, data_root, scale, name):
+    from worklog.plans.common import run_clock
+    from worklog.plans.reports_sql import render
+    from worklog.plans.sessions_sql import SESSIONS_SQL
+
+    from oracle import assert_same, duck
+
+    folder = os.path.join(data_root, scale)
+    run = {"sessionize": R.run_sessionize, "timer_status": R.run_timer_status}[name]
+    assert_same(run(spark, folder), duck(folder), render(SESSIONS_SQL[name], run_clock(spark)))

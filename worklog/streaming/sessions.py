@@ -339,8 +339,13 @@ def _session_log(spark: SparkSession, folder: str) -> tuple[str, str]:
 
 
 def run_stream_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """The event log of the folder's commands, one row per (timer_id, seq, kind).
+
+    A command rejected for its time and delivered again is rejected twice in
+    the log; the result lists that event once.
+    """
     _, events_path = _session_log(spark, folder)
-    return spark.read.schema(S.SESSION_EVENTS).parquet(events_path)
+    return spark.read.schema(S.SESSION_EVENTS).parquet(events_path).dropDuplicates()
 
 
 def run_stream_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
