@@ -97,3 +97,26 @@ def test_replay_matches_sql(spark, data_root, scale, name):
     folder = os.path.join(data_root, scale)
     run = {"sessionize": R.run_sessionize, "timer_status": R.run_timer_status}[name]
     assert_same(run(spark, folder), duck(folder), render(SESSIONS_SQL[name], run_clock(spark)))
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize(
+    "name", ["timer_replay", "stream_sessions", "stream_daily_totals", "stream_timer_status", "timer_stream_entries"]
+)
+def test_replay_jobs_match_sql(spark, data_root, scale, name):
+    from worklog.plans.common import run_clock
+    from worklog.plans.reports_sql import render
+    from worklog.plans.sessions_sql import SESSIONS_SQL
+    from worklog.streaming import sessions as ST
+
+    from oracle import assert_same, duck
+
+    runs = {
+        "timer_replay": R.run_timer_replay,
+        "stream_sessions": ST.run_stream_sessions,
+        "stream_daily_totals": ST.run_stream_daily_totals,
+        "stream_timer_status": ST.run_stream_timer_status,
+        "timer_stream_entries": ST.run_timer_stream_entries,
+    }
+    folder = os.path.join(data_root, scale)
+    assert_same(runs[name](spark, folder), duck(folder), render(SESSIONS_SQL[name], run_clock(spark)))
