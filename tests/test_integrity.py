@@ -11,7 +11,11 @@ from worklog.sources.tables import read_table, read_tables
 
 from oracle import assert_same, duck
 
-RUNS = {"integrity_violations": I.run_integrity_violations, "note_backlinks": I.run_note_backlinks}
+RUNS = {
+    "integrity_violations": I.run_integrity_violations,
+    "note_backlinks": I.run_note_backlinks,
+    "ingest_worklog": I.run_ingest_worklog,
+}
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])

@@ -67,7 +67,61 @@ SELECT f.note_id, f.line_no, f.number, f.repo, f.url, i.id AS issue_id,
 FROM f LEFT JOIN issues i ON i.repo = f.repo AND i.number = f.number
 """
 
+INGEST_WORKLOG_SQL = """
+WITH
+c0 AS (SELECT DISTINCT * FROM customers),
+c AS (SELECT *, (id IS NULL OR name IS NULL OR created_at IS NULL
+                 OR id IN (SELECT id FROM c0 WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)
+                 OR name IN (SELECT name FROM c0 WHERE name IS NOT NULL GROUP BY name HAVING count(*) > 1)) AS bad
+      FROM c0),
+ck AS (SELECT id FROM c WHERE NOT bad),
+p0 AS (SELECT DISTINCT * FROM projects),
+p AS (SELECT *, (id IS NULL OR name IS NULL OR created_at IS NULL
+                 OR id IN (SELECT id FROM p0 WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)
+                 OR name IN (SELECT name FROM p0 WHERE name IS NOT NULL GROUP BY name HAVING count(*) > 1)
+                 OR (customer_id IS NOT NULL AND customer_id NOT IN (SELECT id FROM ck))) AS bad
+      FROM p0),
+pk AS (SELECT id FROM p WHERE NOT bad),
+n0 AS (SELECT DISTINCT * FROM notes),
+n AS (SELECT *, (id IS NULL OR title IS NULL OR body IS NULL OR created_at IS NULL OR updated_at IS NULL
+                 OR id IN (SELECT id FROM n0 WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)
+                 OR (project_id IS NOT NULL AND project_id NOT IN (SELECT id FROM pk))
+                 OR (customer_id IS NOT NULL AND customer_id NOT IN (SELECT id FROM ck))
+                 OR (project_id IS NULL AND customer_id IS NULL)) AS bad
+      FROM n0),
+nk AS (SELECT id FROM n WHERE NOT bad),
+i0 AS (SELECT DISTINCT * FROM issues),
+i AS (SELECT *, (id IS NULL OR project_id IS NULL OR repo IS NULL OR number IS NULL OR title IS NULL
+                 OR url IS NULL OR state IS NULL OR created_at IS NULL
+                 OR id IN (SELECT id FROM i0 WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)
+                 OR (repo, number) IN (SELECT (repo, number) FROM i0 WHERE repo IS NOT NULL AND number IS NOT NULL
+                                       GROUP BY repo, number HAVING count(*) > 1)
+                 OR (project_id IS NOT NULL AND project_id NOT IN (SELECT id FROM pk))
+                 OR (note_id IS NOT NULL AND note_id NOT IN (SELECT id FROM nk))) AS bad
+      FROM i0),
+ik AS (SELECT id FROM i WHERE NOT bad),
+e0 AS (SELECT DISTINCT * FROM time_entries),
+e AS (SELECT *, (id IS NULL OR project_id IS NULL OR description IS NULL OR started_at IS NULL
+                 OR id IN (SELECT id FROM e0 WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)
+                 OR (project_id IS NOT NULL AND project_id NOT IN (SELECT id FROM pk))
+                 OR (issue_id IS NOT NULL AND issue_id NOT IN (SELECT id FROM ik))
+                 OR coalesce(ended_at < started_at, false)) AS bad
+      FROM e0)
+SELECT 'customers' AS table_name, (SELECT count(*) FROM customers) AS rows_in,
+       count(*) FILTER (WHERE NOT bad) AS rows_out, count(*) FILTER (WHERE bad) AS rows_quarantined FROM c
+UNION ALL
+SELECT 'projects', (SELECT count(*) FROM projects), count(*) FILTER (WHERE NOT bad), count(*) FILTER (WHERE bad) FROM p
+UNION ALL
+SELECT 'notes', (SELECT count(*) FROM notes), count(*) FILTER (WHERE NOT bad), count(*) FILTER (WHERE bad) FROM n
+UNION ALL
+SELECT 'issues', (SELECT count(*) FROM issues), count(*) FILTER (WHERE NOT bad), count(*) FILTER (WHERE bad) FROM i
+UNION ALL
+SELECT 'time_entries', (SELECT count(*) FROM time_entries), count(*) FILTER (WHERE NOT bad),
+       count(*) FILTER (WHERE bad) FROM e
+"""
+
 INTEGRITY_SQL: dict[str, str] = {
     "integrity_violations": INTEGRITY_VIOLATIONS_SQL,
     "note_backlinks": NOTE_BACKLINKS_SQL,
+    "ingest_worklog": INGEST_WORKLOG_SQL,
 }
