@@ -120,3 +120,28 @@ def test_replay_jobs_match_sql(spark, data_root, scale, name):
     }
     folder = os.path.join(data_root, scale)
     assert_same(runs[name](spark, folder), duck(folder), render(SESSIONS_SQL[name], run_clock(spark)))
+
+
+def test_hot_timer_replays_exactly(spark):
+    import random
+
+    # Made-up log: timer 1 holds most commands, with stops, blank toggles, repeats and time going back.
+    rng = random.Random(7)
+    base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    for timer, count in ((1, 600), (2, 40), (3, 15)):
+        t = base
+        for seq in range(1, count + 1):
+            t = t + dt.timedelta(minutes=rng.randint(0, 50))
+            ts = t - dt.timedelta(minutes=90) if rng.random() < 0.05 else t
+            action = "stop" if rng.random() < 0.2 else "toggle"
+            project = rng.choice(["api", " Web ", "", None, "ops"]) if action == "toggle" else None
+            desc = rng.choice([None, "work", "  fix  "])
+            rows.append((timer, seq, ts, action, project, desc, rng.choice([None, 5])))
+    rows += rows[:20]
+    commands = spark.createDataFrame(rows, S.TIMER_COMMANDS)
+    want_sessions, want_rejected = replay_rows(commands.collect())
+    for chunk in (7, 64):
+        sessions, rejected = R.replay(commands, chunk)
+        assert norm_rows([tuple(r) for r in sessions.collect()]) == norm_rows(want_sessions)
+        assert sorted((r.timer_id, r.seq) for r in rejected.collect()) == sorted(want_rejected)
