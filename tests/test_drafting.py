@@ -99,3 +99,12 @@ def test_backlink_on_empty_and_filled_bodies(spark):
     got = {r.id: r.body for r in D.append_backlinks(notes, created).result.collect()}
     assert got[1] == "Fails on retry\n\n→ Issue #12 (acme/api): https://git.example.org/acme/api/issues/12"
     assert got[2] == "\n→ Issue #13 (acme/api): u13\n\n→ Issue #14 (acme/api): u14"
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_session_carry_across_small_chunks(spark, data_root, scale):
+    from worklog.sources.tables import read_table
+
+    folder = os.path.join(data_root, scale)
+    df = D.extract_results(read_table(spark, folder, "assistant_replies"), chunk=2)
+    assert_same(df, duck(folder), render(DRAFTING_SQL["extract_results"], run_clock(spark)))
