@@ -25,6 +25,7 @@ import os
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -252,9 +253,10 @@ def run_complete(stream: DataFrame, path: str, checkpoint: str) -> None:
 
 
 def _read_or_none(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The Parquet folder at ``path``, or None while nothing has been written there."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except Exception as err:  # a folder not written yet
+    except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return None
         raise
