@@ -55,3 +55,11 @@ def test_batch_plans_run_no_python(spark, data_root, run):
     text = plan_text(run(spark, os.path.join(data_root, "sf0.001")))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"):
         assert marker not in text
+
+
+def test_replay_shuffles_the_log_only_once(spark, data_root):
+    import re
+
+    text = plan_text(sessions.run_sessionize(spark, os.path.join(data_root, "sf0.001")))
+    assert "Bucketed: true" in text
+    assert not re.search(r"hashpartitioning\(timer_id#\d+L?, _chunk#\d+L?", text)
