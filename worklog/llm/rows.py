@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,19 @@ def stored(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def written(frame: DataFrame) -> DataFrame:
+    """Like ``stored``, as a Parquet table: for large results that compress well.
+
+    The table lies in the shared checkpoint folder until the session ends.
+    """
+    spark = frame.sparkSession
+    path = f"{checkpoint_dir(spark)}/table-{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
+    return spark.read.parquet(path)
+
+
 def text_key(text: Column) -> Column:
     """A 64-bit key of a text; with the row's id it tells rows apart whose ids repeat."""
     return F.xxhash64(F.coalesce(text, F.lit("")))
