@@ -3,15 +3,8 @@
 Exports and logs can deliver a row twice.  Where the data promises that rows
 sharing a key are exact copies, keeping one row per key is enough.
 
-``one_per_key`` shuffles the rows by key (with map-side partial
-aggregation); it suits frames that column pruning keeps narrow, such as the
-inputs of totals.  ``one_per_key_wide`` is for frames that carry long text
-(descriptions, note bodies) to the output: only the keys are shuffled, with
-partial counts, to find keys that occur more than once; rows with a unique
-key pass through an anti-join against that set, which adaptive execution
-broadcasts once it has measured it small, and only the repeated rows are
-de-duplicated with a shuffle.  Either way a key that holds a third of all
-rows is collapsed on each partition before any shuffle.
+Rows are shuffled once, by key, after copies on the same partition have been
+collapsed; so a key that holds a third of all rows does not meet in one task.
 """
 
 from __future__ import annotations
@@ -25,17 +18,9 @@ def one_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.dropDuplicates(keys)
 
 
-def one_per_key_wide(df: DataFrame, keys: list[str]) -> DataFrame:
-    """``one_per_key`` that shuffles only keys and the repeated rows, not every row."""
-    repeated_keys = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*keys)
-    unique_rows = df.join(repeated_keys, keys, "left_anti")
-    repeated_rows = df.join(repeated_keys, keys, "left_semi").dropDuplicates(keys)
-    return unique_rows.unionByName(repeated_rows).select(*df.columns)
-
-
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Exact repeats counted once."""
     return df.dropDuplicates()
 
 
-__all__ = ["distinct_rows", "one_per_key", "one_per_key_wide"]
+__all__ = ["distinct_rows", "one_per_key"]

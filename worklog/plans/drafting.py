@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from worklog.functions.labels import label
 from worklog.functions.text import WS_CLASS, strip, strip_or_empty
-from worklog.operators.dedupe import one_per_key_wide
+from worklog.operators.dedupe import one_per_key
 from worklog.operators.scan import DEFAULT_CHUNK, running_last
 from worklog.plans.changes import Applied, create_issues, save_applied, set_project_repos
 from worklog.plans.common import log_at, output_base, tables_at
@@ -28,25 +28,21 @@ from worklog.sources.tables import Tables, new_folder, table_path, write_tables
 # ``{body}`` are replaced by the note's texts verbatim.
 OPENING_PROMPT = {
     "en": (
-        "Please propose a well-structured issue for the repository based on this note.\n\n"
-        "Note title: {title}\n\nNote:\n{body}\n\n"
-        "Ask me questions if anything is unclear before you write the final issue."
+        "A project note is to become an issue. Its heading and text follow between the lines.\n"
+        "---\n{title}\n\n{body}\n---\n"
+        "Draft the issue: what is wrong or wanted, why it matters, and how to tell that it is done. "
+        "List open points first if the note leaves any."
     ),
     "de": (
-        "Bitte schlage auf Grundlage dieser Notiz ein gut strukturiertes Issue für das Repository vor.\n\n"
-        "Titel der Notiz: {title}\n\nNotiz:\n{body}\n\n"
-        "Stelle Rückfragen, falls etwas unklar ist, bevor du das endgültige Issue schreibst."
+        "Aus einer Projektnotiz soll ein Issue werden. Überschrift und Text stehen zwischen den Linien.\n"
+        "---\n{title}\n\n{body}\n---\n"
+        "Entwirf das Issue: was fehlt oder gewünscht ist, warum es zählt und woran man die Lösung erkennt. "
+        "Nenne zuerst offene Punkte, falls die Notiz welche lässt."
     ),
 }
 CLOSING_PROMPT = {
-    "en": (
-        "Now write only the final issue. First line exactly: 'TITLE: <title>'. "
-        "Then a blank line, then the issue body in Markdown. Nothing else."
-    ),
-    "de": (
-        "Schreibe jetzt nur das endgültige Issue. Erste Zeile genau: 'TITEL: <Titel>'. "
-        "Dann eine Leerzeile, dann den Issue-Text in Markdown. Sonst nichts."
-    ),
+    "en": "The draft is settled. Return it for filing, headed by a line 'TITLE: <title>' with the Markdown text below it.",
+    "de": "Der Entwurf steht. Gib ihn zum Anlegen aus, oben eine Zeile 'TITEL: <Titel>', darunter der Text in Markdown.",
 }
 
 DEFAULT_FORGE = "https://git.example.org"
@@ -93,7 +89,7 @@ def draft_requests(t: Tables, lang: str = "en") -> DataFrame:
 def chat_transcripts(turns: DataFrame, lang: str = "en", assistant_name: str = DEFAULT_ASSISTANT) -> DataFrame:
     """One Markdown transcript per conversation: '**who:**', a blank line, the text; turns joined by '---'."""
     lg = _lang(lang)
-    t = one_per_key_wide(turns, ["conv_id", "turn"])
+    t = one_per_key(turns, ["conv_id", "turn"])
     text = F.when(F.col("role") == "user", strip("text")).otherwise(F.col("text"))
     who = (
         F.when(F.col("role") == "user", F.lit(label("you", lg)))
@@ -134,6 +130,18 @@ def _truthy(v: Column) -> Column:
     )
 
 
+def _is_json(text: str) -> Column:
+    """Whether a text is one JSON value and nothing else.
+
+    The parser ignores what follows the first value.  Inside brackets such text
+    breaks the array or makes a second element; inside an object it breaks
+    the object.
+    """
+    in_array = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.coalesce((F.size(in_array) == 1) & in_object.isNotNull(), F.lit(False))
+
+
 def extract_results(replies: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """Status, text, error detail and carried session id of each assistant call.
 
@@ -144,8 +152,8 @@ def extract_results(replies: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame
     characters of stripped stdout, and 'Exit-Code n'.  The session id runs
     along each conversation; only ``ok`` rows with a session id change it.
     """
-    r = one_per_key_wide(replies, ["conv_id", "turn"])
-    events = F.try_variant_get(F.try_parse_json("stdout"), "$", "array<variant>")
+    r = one_per_key(replies, ["conv_id", "turn"])
+    events = F.when(_is_json("stdout"), F.try_variant_get(F.try_parse_json("stdout"), "$", "array<variant>"))
     results = F.filter(events, lambda x: F.try_variant_get(x, "$.type", "string") == F.lit("result"))
     last = F.try_element_at(results, F.lit(-1))
     parsed = r.select("conv_id", "turn", "exit_code", "stdout", "stderr", last.alias("_res"))
@@ -276,7 +284,7 @@ def register_issues(t: Tables, receipts: DataFrame, forge: str = DEFAULT_FORGE)
     ``status`` (created, failed, rejected), ``number``, ``url``, ``detail``.
     """
     pattern = _url_regex(forge)
-    r = one_per_key_wide(receipts, ["seq"])
+    r = one_per_key(receipts, ["seq"])
     url = F.regexp_extract("stdout", "(" + pattern + ")", 1)
     digits = F.regexp_extract("stdout", pattern, 1)
     number = F.when(url != "", digits).try_cast("int")

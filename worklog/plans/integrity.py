@@ -39,6 +39,10 @@ UNIQUE_KEYS = {"customers": ["name"], "projects": ["name"], "issues": ["repo", "
 UNIQUE_RULE = {"customers": "unique:name", "projects": "unique:name", "issues": "unique:repo_number"}
 
 
+# Rejected rows as JSON from which they can be restored: microseconds and NULLs included.
+EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
+
+
 def _shared_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     """Rows whose key values (all non-NULL) occur in more than one row."""
     cond = F.lit(True)
@@ -241,7 +245,7 @@ def ingest_worklog(spark: SparkSession, source: str, target: str) -> DataFrame:
         cols = [f.name for f in S.TABLES[name].fields]
         good = checked.where(F.col("_rule").isNull()).select(*cols)
         bad = checked.where(F.col("_rule").isNotNull()).select(
-            F.lit(name).alias("table_name"), F.col("_rule").alias("rule"), F.to_json(F.struct(*cols)).alias("row")
+            F.lit(name).alias("table_name"), F.col("_rule").alias("rule"), F.to_json(F.struct(*cols), EXACT_JSON).alias("row")
         )
         write_table(good, target, name)
         bad.write.mode("append").parquet(table_path(target, "quarantine"))

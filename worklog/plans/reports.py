@@ -52,7 +52,7 @@ def time_report(t: Tables, clock: Clock, period: str = "all", view_name: str | N
     it is negative for an end before the start.  The frame is also registered
     as a temporary view (``view_name``) for ad-hoc SQL.
     """
-    e = entries_from(t.time_entries, clock, period, wide=True)
+    e = entries_from(t.time_entries, clock, period)
     out = (
         e.join(project_dim(t.projects, t.customers), "project_id", "inner")
         .join(issue_dim(t.issues), "issue_id", "left")
@@ -202,7 +202,7 @@ def monthly_hours(t: Tables, clock: Clock) -> DataFrame:
 
 def open_entry(t: Tables) -> DataFrame:
     """The latest-started entry without an end (ties by highest id), or no row."""
-    e = entries_from(t.time_entries).where(F.col("ended_at").isNull())
+    e = entries_from(t.time_entries.where(F.col("ended_at").isNull()))
     names = t.projects.select(F.col("id").alias("project_id"), F.col("name").alias("project"))
     return (
         e.join(names, "project_id")
@@ -371,7 +371,7 @@ def distinct_projects_per_day(te: DataFrame, clock: Clock) -> DataFrame:
 
 def stale_open_entries(t: Tables, clock: Clock, min_hours: float = 10) -> DataFrame:
     """Every running entry open for at least ``min_hours``, with elapsed whole seconds."""
-    e = entries_from(t.time_entries).where(F.col("ended_at").isNull())
+    e = entries_from(t.time_entries.where(F.col("ended_at").isNull()))
     names = t.projects.select(F.col("id").alias("project_id"), F.col("name").alias("project"))
     elapsed = truncate_secs(duration_us(clock))
     return (
@@ -416,6 +416,7 @@ def overlapping_entries(t: Tables, clock: Clock, chunk: int = 1 << 16) -> DataFr
     ``as_of``) lies after its start.  ``covered_until`` is that end and
     ``overlap_secs`` the overlapping time.  No pairs are formed: a running
     maximum, computed in bounded chunks per project, finds every overlap.
+    An entry that ends before it starts covers no time and is left out.
     """
     e = entries_from(t.time_entries).select(
         "id",
@@ -423,7 +424,7 @@ def overlapping_entries(t: Tables, clock: Clock, chunk: int = 1 << 16) -> DataFr
         "started_at",
         "ended_at",
         F.coalesce("ended_at", ts_literal(clock.as_of)).alias("_end"),
-    )
+    ).where(F.col("_end") >= F.col("started_at"))
     swept = running_max_before(e, "project_id", [F.col("started_at"), F.col("id")], "_end", "covered_until", chunk)
     names = t.projects.select(F.col("id").alias("project_id"), F.col("name").alias("project"))
     overlap_us = F.unix_micros(F.least("_end", "covered_until")) - F.unix_micros("started_at")
@@ -445,21 +446,25 @@ def overlapping_entries(t: Tables, clock: Clock, chunk: int = 1 << 16) -> DataFr
 def idle_gaps(te: DataFrame, clock: Clock, min_minutes: float = 30, chunk: int = 1 << 16) -> DataFrame:
     """Per local start day, the idle stretches between entries longer than ``min_minutes``.
 
-    Entries of a day (all projects) are ordered by start, ties by id; a gap
-    opens where an entry starts after the latest end of every earlier entry
-    of that day (a running entry ends at ``as_of``).  ``gap_start`` is that
-    latest end, ``gap_end`` the next start.  A running maximum in bounded
-    chunks per day finds every gap without comparing pairs.
+    Entries (all projects) are ordered by start, ties by id; a gap opens where
+    an entry starts after the latest end of every earlier entry, also one of
+    an earlier day that ran past midnight.  ``gap_start`` is that latest end and
+    ``gap_end`` the next start; both lie on the same day, so nights between
+    working days are no gaps.  An entry without an end counts
+    only at its start: a forgotten timer says nothing about when work stopped,
+    and would hide all later gaps.
     """
     e = entries_from(te).select(
         "id",
         F.to_date(local_wall("started_at", clock.tz)).alias("day"),
         "started_at",
-        F.coalesce("ended_at", ts_literal(clock.as_of)).alias("_end"),
+        F.greatest("started_at", "ended_at").alias("_end"),
+        F.lit(0).alias("_all"),
     )
-    swept = running_max_before(e, "day", [F.col("started_at"), F.col("id")], "_end", "gap_start", chunk)
+    swept = running_max_before(e, "_all", [F.col("started_at"), F.col("id")], "_end", "gap_start", chunk)
     gap_us = F.unix_micros("started_at") - F.unix_micros("gap_start")
-    return swept.where(gap_us > F.lit(int(min_minutes * 60 * 1_000_000))).select(
+    same_day = F.to_date(local_wall("gap_start", clock.tz)) == F.col("day")
+    return swept.where(same_day).where(gap_us > F.lit(int(min_minutes * 60 * 1_000_000))).select(
         "day",
         "gap_start",
         F.col("started_at").alias("gap_end"),

@@ -192,7 +192,8 @@ WHERE state = 'open'
 """
 
 OVERLAPPING_ENTRIES_SQL = f"""
-WITH e AS (SELECT *, coalesce(ended_at, {AS_OF}) AS stop FROM (SELECT DISTINCT * FROM time_entries)),
+WITH e AS (SELECT *, coalesce(ended_at, {AS_OF}) AS stop FROM (SELECT DISTINCT * FROM time_entries)
+           WHERE coalesce(ended_at, {AS_OF}) >= started_at),
 s AS (SELECT e.*, max(stop) OVER (PARTITION BY project_id ORDER BY started_at, id
                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS covered_until
       FROM e)
@@ -213,14 +214,15 @@ SELECT week_start, project, entries, us::DOUBLE / 1000000 AS secs, {_ROUND_HOURS
 
 IDLE_GAPS_SQL = f"""
 WITH e AS (SELECT id, CAST(timezone('{{tz}}', started_at) AS DATE) AS day, started_at,
-                  coalesce(ended_at, {AS_OF}) AS stop
+                  greatest(started_at, coalesce(ended_at, started_at)) AS stop
            FROM (SELECT DISTINCT * FROM time_entries)),
-s AS (SELECT e.*, max(stop) OVER (PARTITION BY day ORDER BY started_at, id
+s AS (SELECT e.*, max(stop) OVER (ORDER BY started_at, id
                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS gap_start
       FROM e)
 SELECT day, gap_start, started_at AS gap_end, id AS next_entry_id,
        (epoch_us(started_at) - epoch_us(gap_start))::DOUBLE / 1000000 AS gap_secs
 FROM s WHERE epoch_us(started_at) - epoch_us(gap_start) > 1800000000
+  AND CAST(timezone('{{tz}}', gap_start) AS DATE) = day
 """
 
 # Query name -> statement, for every report whose result SQL can state exactly.

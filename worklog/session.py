@@ -36,7 +36,12 @@ def build_session(master: str = "local[*]", app_name: str = "worklog", **conf: s
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Pin the session zone to UTC; local calendars are applied per column."""
+    """Pin the session zone to UTC; local calendars are applied per column.
+
+    Also let JSON objects repeat a key, the last value counting, as the tools do
+    whose output the jobs parse.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     if spark.conf.get("spark.sql.parquet.outputTimestampType", "INT96") != "TIMESTAMP_MICROS":
