@@ -1,8 +1,10 @@
 import os
+from datetime import datetime, timezone
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from worklog import schema as S
@@ -178,3 +180,21 @@ def test_stream_entries_equal_batch_replay_across_restart(spark, data_root, scra
         else:
             assert r.project_id > top and fresh.setdefault(r.project, r.project_id) == r.project_id
     assert len(set(fresh.values())) == len(fresh)
+
+
+def test_large_issue_ids_survive_beside_nulls(spark, scratch):
+    source = os.path.join(scratch, "in")
+    os.makedirs(source)
+    large = 2**53 + 1  # made-up ids that a float cannot hold
+    at = [datetime(2025, 3, 3, 9, m, tzinfo=timezone.utc) for m in range(5)]
+    rows = [
+        Row(timer_id=1, seq=1, ts=at[0], action="toggle", project="A", description=None, issue_id=large),
+        Row(timer_id=1, seq=2, ts=at[1], action="stop", project=None, description=None, issue_id=None),
+        Row(timer_id=1, seq=3, ts=at[2], action="toggle", project="B", description=None, issue_id=large + 2),
+        Row(timer_id=1, seq=4, ts=at[3], action="stop", project=None, description=None, issue_id=None),
+        Row(timer_id=1, seq=5, ts=at[4], action="toggle", project="C", description=None, issue_id=None),
+    ]
+    write_batch(rows[:1], os.path.join(source, "batch-0.parquet"))
+    write_batch(rows[1:], os.path.join(source, "batch-1.parquet"))
+    events = run_events(spark, source, os.path.join(scratch, "work")).orderBy("seq").collect()
+    assert [e.issue_id for e in events] == [large, large, large + 2, large + 2, None]

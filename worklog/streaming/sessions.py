@@ -105,13 +105,18 @@ def advance_timer(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     state.update((last_seq, last_ts, start_seq, project, issue_id, description, started_at))
     events = pd.DataFrame(out, columns=EVENT_COLUMNS)
     for col in ("start_seq", "issue_id"):
-        events[col] = events[col].astype("Int64")
+        place = EVENT_COLUMNS.index(col)
+        events[col] = pd.array([event[place] for event in out], dtype="Int64")
     yield events
 
 
 def session_events(commands: DataFrame) -> DataFrame:
-    """Session events of a (streaming) command frame, keyed and checkpointed per timer."""
-    return commands.groupBy("timer_id").applyInPandasWithState(
+    """Session events of a (streaming) command frame, keyed and checkpointed per timer.
+
+    Issue ids travel as text: beside nulls, pandas would turn them into floats
+    and round those above 2**53.
+    """
+    return commands.withColumn("issue_id", F.col("issue_id").cast("string")).groupBy("timer_id").applyInPandasWithState(
         advance_timer,
         outputStructType=S.SESSION_EVENTS,
         stateStructType=TIMER_STATE,
