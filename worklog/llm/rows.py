@@ -14,6 +14,16 @@ def documents_at(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def _release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps.
+
+    It does so when the driver's garbage collector finds their handles, which a
+    driver with memory to spare may put off until the disks of the executors
+    are full.
+    """
+    spark._jvm.System.gc()
+
+
 def stored(frame: DataFrame) -> DataFrame:
     """Write a frame to the shared checkpoint folder once, and go on from there.
 
@@ -21,6 +31,7 @@ def stored(frame: DataFrame) -> DataFrame:
     executor held.
     """
     checkpoint_dir(frame.sparkSession)
+    _release_shuffles(frame.sparkSession)
     return frame.checkpoint()
 
 
@@ -31,6 +42,7 @@ def written(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     path = f"{checkpoint_dir(spark)}/table-{uuid.uuid4().hex}"
+    _release_shuffles(spark)
     frame.write.parquet(path)
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
