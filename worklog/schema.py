@@ -8,6 +8,7 @@ instant with microsecond precision (``timestamp``).
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    DecimalType,
     IntegerType,
     LongType,
     StringType,
@@ -135,6 +136,14 @@ REPO_LISTINGS = _schema(
     ("stdout", StringType(), False),
 )
 
+RATES = _schema(
+    ("id", LongType(), False),
+    ("customer_id", LongType(), True),
+    ("project_id", LongType(), True),
+    ("valid_from", TimestampType(), False),
+    ("hourly_rate", DecimalType(10, 2), False),
+)
+
 LOGS: dict[str, StructType] = {
     "timer_commands": TIMER_COMMANDS,
     "entry_changes": ENTRY_CHANGES,
@@ -143,6 +152,7 @@ LOGS: dict[str, StructType] = {
     "issue_drafts": ISSUE_DRAFTS,
     "issue_receipts": ISSUE_RECEIPTS,
     "repo_listings": REPO_LISTINGS,
+    "rates": RATES,
 }
 
 ALL: dict[str, StructType] = {**TABLES, **LOGS}
