@@ -68,3 +68,19 @@ def test_history_report_parts_equal_the_single_reports(spark, data_root, period)
     for got, want in pairs:
         assert norm_rows([tuple(r) for r in got.collect()]) == norm_rows([tuple(r) for r in want.collect()])
     report.release()
+
+
+@pytest.mark.parametrize(
+    "name, column",
+    [
+        ("issue_totals", "issue_id"),
+        ("repo_hours", "issue_id"),
+        ("cross_project_bookings", "issue_id"),
+        ("entry_duration_quantiles", "ended_at"),
+    ],
+)
+def test_filters_reach_the_scan(spark, data_root, name, column):
+    df = getattr(R, f"run_{name}")(spark, os.path.join(data_root, "sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "started_at" in line]
+    assert scans and all(f"isnotnull({column}#" in line for line in scans)

@@ -235,7 +235,7 @@ def start_entries(t: Tables, starts: DataFrame) -> Applied:
 
 
 def _entry_changes(changes: DataFrame, op: str) -> DataFrame:
-    return one_per_key(changes, ["seq"]).where(F.col("op") == op)
+    return one_per_key(changes.where(F.col("op") == op), ["seq"])
 
 
 def stop_entries(time_entries: DataFrame, changes: DataFrame) -> Applied:

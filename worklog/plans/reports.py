@@ -146,7 +146,7 @@ def project_totals(t: Tables, clock: Clock, period: str) -> DataFrame:
 
 def issue_totals(t: Tables, clock: Clock, period: str) -> DataFrame:
     """Seconds per (issue, booking project) over the period; entries without an issue are skipped."""
-    e = entries_from(t.time_entries, clock, period).where(F.col("issue_id").isNotNull())
+    e = entries_from(t.time_entries.where(F.col("issue_id").isNotNull()), clock, period)
     sums = e.groupBy("issue_id", "project_id").agg(exact_sum_us(duration_us(clock)).alias("us"))
     names = t.projects.select(F.col("id").alias("project_id"), F.col("name").alias("project"))
     return (
@@ -304,7 +304,7 @@ def customer_monthly_hours(t: Tables, clock: Clock) -> DataFrame:
 
 def repo_hours(t: Tables, clock: Clock, period: str) -> DataFrame:
     """Seconds per issue repository over the period, with distinct issues and entries."""
-    e = entries_from(t.time_entries, clock, period).where(F.col("issue_id").isNotNull())
+    e = entries_from(t.time_entries.where(F.col("issue_id").isNotNull()), clock, period)
     known = t.projects.select(F.col("id").alias("project_id"))
     per_issue = (
         e.join(known, "project_id", "left_semi")
@@ -331,7 +331,7 @@ def entry_duration_quantiles(t: Tables, accuracy: int = 10_000) -> DataFrame:
     result is one of the group's actual values with rank error at most
     1/accuracy of the count.
     """
-    e = entries_from(t.time_entries).where(F.col("ended_at").isNotNull())
+    e = entries_from(t.time_entries.where(F.col("ended_at").isNotNull()))
     secs = us_to_secs(F.unix_micros("ended_at") - F.unix_micros("started_at"))
     q = (
         e.groupBy("project_id")
@@ -385,7 +385,7 @@ def stale_open_entries(t: Tables, clock: Clock, min_hours: float = 10) -> DataFr
 
 def cross_project_bookings(t: Tables, clock: Clock) -> DataFrame:
     """Entries booked on an issue of another project, with both project names and seconds."""
-    e = entries_from(t.time_entries).where(F.col("issue_id").isNotNull())
+    e = entries_from(t.time_entries.where(F.col("issue_id").isNotNull()))
     iss = t.issues.select(F.col("id").alias("issue_id"), F.col("project_id").alias("issue_project_id"))
     names = t.projects.select(F.col("id").alias("pid"), F.col("name").alias("pname"))
     booked = e.join(iss, "issue_id").where(F.col("issue_project_id") != F.col("project_id"))
