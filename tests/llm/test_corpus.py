@@ -99,6 +99,18 @@ def test_repeated_passages(docs, nothing):
     assert passages.repeated_passages(nothing).count() == 0
 
 
+def test_passages_in_another_order(spark):
+    random.seed(5)
+    text = lambda n: " ".join(str(random.random()) for _ in range(n))
+    texts = []
+    for _ in range(5):
+        one, two = text(70), text(70)
+        texts += [f"{text(60)} {one} {text(3)} {two} {text(60)}", f"{text(60)} {two} {text(3)} {one} {text(60)}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id // 2, r.first_word, r.last_word, r.other_first_word) for r in passages.repeated_passages(docs).collect()}
+    assert found == {(i, *place) for i in range(5) for place in ((60, 129, 133), (133, 202, 60))}
+
+
 def test_languages(spark, nothing):
     random.seed(1)
     make = lambda letters: " ".join("".join(random.choices(letters, k=5)) for _ in range(80))
