@@ -4,6 +4,7 @@ import collections
 import os
 import random
 import re
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -111,6 +112,18 @@ def test_passages_in_another_order(spark):
     assert found == {(i, *place) for i in range(5) for place in ((60, 129, 133), (133, 202, 60))}
 
 
+def test_passage_beside_its_own_lines():
+    passage, other = np.arange(56), np.arange(100, 400)
+    here = np.concatenate([other[:30], passage, other[30:60]])
+    there = np.concatenate([other[60:90], passage, other[90:110], passage[20:30], other[110:140]])
+    assert passages.best_match(here, there, 46, Fraction("0.8")) == [(30, 85, 30, 1.0)]
+    # Lines of the passage, each often repeated, with little between them.
+    lines = np.concatenate([np.append(passage[k : k + 10], 400 + k + 50 * n) for n in range(9) for k in range(0, 50, 10)])
+    found = passages.best_match(here, np.concatenate([lines, passage, lines]), 46, Fraction("0.8"))
+    assert [part[:2] for part in found] == [(30, 85)]
+    assert passages.exact_repeats(here, there, 46) == [(30, 85, 30, 1.0)]
+
+
 def test_languages(spark, nothing):
     random.seed(1)
     make = lambda letters: " ".join("".join(random.choices(letters, k=5)) for _ in range(80))
