@@ -112,6 +112,20 @@ def test_passages_in_another_order(spark):
     assert found == {(i, *place) for i in range(5) for place in ((60, 129, 133), (133, 202, 60))}
 
 
+def test_passages_with_a_changed_word(spark):
+    random.seed(6)
+    word = lambda: str(random.random())
+    text = lambda n: " ".join(word() for _ in range(n))
+    texts = []
+    for _ in range(400):
+        passage = text(50).split()
+        changed = [*passage[:20], word(), *passage[21:]]
+        texts += [f"{text(40)} {' '.join(p)} {text(40)}" for p in (passage, changed)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id // 2 for r in passages.repeated_passages(docs).collect()}
+    assert len(found) >= 396
+
+
 def test_passage_beside_its_own_lines():
     passage, other = np.arange(56), np.arange(100, 400)
     here = np.concatenate([other[:30], passage, other[30:60]])
