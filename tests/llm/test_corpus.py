@@ -126,6 +126,17 @@ def test_passages_with_a_changed_word(spark):
     assert len(found) >= 396
 
 
+def test_passages_beyond_a_frequent_line(spark):
+    random.seed(7)
+    text = lambda n: " ".join(str(random.random()) for _ in range(n))
+    line = text(40)
+    shared = [f"{text(5)} {line} {text(5)}" for _ in range(20)]
+    texts = [f"{text(60)} {line} {text(60)}" for _ in range(60)] + [f"{text(60)} {s} {text(60)}" for s in shared for _ in range(2)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.other_id) for r in passages.repeated_passages(docs).collect()}
+    assert {frozenset(pair) for pair in found} == {frozenset((k, k + 1)) for k in range(60, 100, 2)}
+
+
 def test_passage_beside_its_own_lines():
     passage, other = np.arange(56), np.arange(100, 400)
     here = np.concatenate([other[:30], passage, other[30:60]])
