@@ -14,6 +14,11 @@ For every distinct text the stream's state holds the smallest id seen so far
 and how its document was counted.  When a smaller id arrives, that count is
 taken back and made again with the mask of a repeat, so the counts are right
 after every batch, in whatever order files arrive.
+
+Texts are known by a 128-bit hash, and the state of some thousand of them is
+kept and updated together, as one compressed table.  It takes a few dozen
+bytes per distinct text; if that is more than the executors can hold in
+memory, set Spark's state store provider to RocksDB.
 """
 
 from __future__ import annotations
@@ -36,7 +41,7 @@ from worklog.session import checkpoint_dir
 FILTERS = "ABCDE"
 REPEAT = 1 << FILTERS.index("E")
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+TEXT = ["hash1", "hash2"]
 CELL = ["part", "mask", "good", "toxic"]
 _CELL_TYPES = "part string, mask int, good boolean, toxic boolean"
 _NO_ID = (1 << 63) - 1
@@ -67,36 +72,38 @@ def _gather_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """
     for batch in batches:
         rows = batch.to_pandas()
-        rows["id"] = rows["id"].where(rows["id"] == rows.groupby("text")["id"].transform("min"), -1)
-        rows = rows.groupby(["text", "id", *CELL], as_index=False).size().rename(columns={"size": "n"})
-        yield pa.RecordBatch.from_pandas(rows[["text", "id", *CELL, "n"]], preserve_index=False)
+        rows["id"] = rows["id"].where(rows["id"] == rows.groupby(TEXT)["id"].transform("min"), -1)
+        rows = rows.groupby(["bucket", *TEXT, "id", *CELL], as_index=False).size().rename(columns={"size": "n"})
+        yield pa.RecordBatch.from_pandas(rows, preserve_index=False)
+
+
+def _packed(rows: pd.DataFrame) -> bytes:
+    sink = pa.BufferOutputStream()
+    table = pa.Table.from_pandas(rows, preserve_index=False)
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
 
 
 def _settle(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Count the new documents of one text; take back the counts of a first document that is one no longer."""
-    smallest, first = state.get if state.exists else (None, "[]")
-    first = json.loads(first)
-    changes = []
-    for rows in frames:
-        for id_, part, mask, good, toxic, n in zip(*(rows[c].tolist() for c in ("id", *CELL, "n"))):
-            if id_ < 0 or (smallest is not None and id_ > smallest):
-                changes.append((part, mask | REPEAT, good, toxic, n))
-                continue
-            if smallest is not None and id_ < smallest:
-                for part_, mask_, good_, toxic_, n_ in first:
-                    changes += [(part_, mask_, good_, toxic_, -n_), (part_, mask_ | REPEAT, good_, toxic_, n_)]
-                first = []
-            smallest = id_
-            first.append((part, mask, good, toxic, n))
-            changes.append((part, mask, good, toxic, n))
-    state.update((smallest, json.dumps(first)))
-    yield pd.DataFrame(changes, columns=[*CELL, "n"])
-
-
-def _stream(spark: SparkSession, path: str, batches: int) -> DataFrame:
-    """The documents of a Parquet table, a folder of parts or one file, as a stream of about ``batches`` batches."""
-    table = spark.read.parquet(path)
-    files = table.inputFiles()
+    """Count new documents of a bucket of texts; take back the counts of first documents that are so no longer."""
+    new = pd.concat(frames).drop(columns="bucket").assign(known=False)
+    if state.exists:
+        known = pa.ipc.open_stream(bytes(state.get[0])).read_pandas().assign(known=True)
+        new = pd.concat([known, new], ignore_index=True)
+    smallest = new["id"].where(new["id"] >= 0, _NO_ID).groupby([new[c] for c in TEXT]).transform("min")
+    first = new["id"] == smallest
+    state.update((_packed(new[first].drop(columns="known")),))
+    changed = new[~(first & new["known"])]
+    late = changed[changed["known"]]
+    repeats = changed["mask"].where(first[changed.index], changed["mask"] | REPEAT)
+    changes = pd.concat([changed.assign(mask=repeats), late.assign(n=-late["n"])])
+    yield changes.groupby(CELL, as_index=False)["n"].sum()
+
+
+def _stream(table: DataFrame, path: str, batches: int) -> DataFrame:
+    """The table at ``path``, a folder of parts or one file, as a stream of about ``batches`` batches."""
+    spark, files = table.sparkSession, table.inputFiles()
     name = path.rstrip("/").rsplit("/", 1)[-1]
     reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", max(1, -(-len(files) // batches)))
     if len(files) == 1 and files[0].endswith("/" + name):
@@ -107,28 +114,36 @@ def _stream(spark: SparkSession, path: str, batches: int) -> DataFrame:
 
 def count_masks(spark: SparkSession, path: str, labels: DataFrame, batches: int = 4) -> DataFrame:
     """Number of documents per part, mask of failed filters and label: ``part``, ``mask``, ``good``, ``toxic``, ``n``."""
-    # State grows with the distinct texts, so it belongs on disk; a session of its own leaves the caller's settings alone.
-    session = spark.newSession()
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+    table = spark.read.parquet(path)
     known = labels.groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
     target = f"{checkpoint_dir(spark)}/filter-audit-{uuid.uuid4().hex}"
+    # Buckets grow in number with the files, so that each stays small.
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * len(table.inputFiles()))
+    text = F.coalesce("text", F.lit(""))
     rows = (
-        _stream(session, path, batches)
-        .select("doc_id", "text", "lang")
-        .join(known, "doc_id", "left")
+        _stream(table, path, batches)
         .select(
-            F.sha2(F.coalesce("text", F.lit("")), 256).alias("text"),
+            "doc_id",
+            F.xxhash64(text).alias("hash1"),
+            F.xxhash64(F.lit(1), text).alias("hash2"),
             F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("id"),
             F.coalesce("lang", F.lit("")).alias("part"),
             failed_filters(F.col("text")).alias("mask"),
+        )
+        .join(known, "doc_id", "left")
+        .select(
+            F.pmod("hash1", F.lit(buckets)).alias("bucket"),
+            *TEXT,
+            "id",
+            "part",
+            "mask",
             F.coalesce("good", F.lit(False)).alias("good"),
             F.coalesce("toxic", F.lit(False)).alias("toxic"),
         )
-        .mapInArrow(_gather_copies, f"text string, id long, {_CELL_TYPES}, n long")
+        .mapInArrow(_gather_copies, f"bucket long, hash1 long, hash2 long, id long, {_CELL_TYPES}, n long")
     )
-    changes = rows.groupBy("text").applyInPandasWithState(
-        _settle, f"{_CELL_TYPES}, n long", "smallest long, first string", "append", GroupStateTimeout.NoTimeout
+    changes = rows.groupBy("bucket").applyInPandasWithState(
+        _settle, f"{_CELL_TYPES}, n long", "first binary", "append", GroupStateTimeout.NoTimeout
     )
     query = changes.writeStream.format("parquet").option("checkpointLocation", f"{target}/progress")
     query.trigger(availableNow=True).start(f"{target}/counts").awaitTermination()
