@@ -152,15 +152,17 @@ def _sorted_out(pieces: DataFrame) -> DataFrame:
     that are equal as a whole, one goes on for the others to meet.
     """
     place = F.xxhash64("doc", "anchor")
-    equal = pieces.groupBy("digit", "whole").agg(F.min(place).alias("one"), F.max(place).alias("other"))
-    kinds = equal.groupBy("digit").agg(F.min("whole").alias("low"), F.max("whole").alias("high"))
-    shared = (
-        equal.join(kinds, "digit")
-        .select("digit", "whole", "one", (F.col("one") != F.col("other")).alias("repeated"), (F.col("low") != F.col("high")).alias("mixed"))
-        .filter("repeated OR mixed")
-    )
-    return pieces.join(shared, ["digit", "whole"]).select(
-        "doc", "anchor", "near", "far", "repeated", (F.col("mixed") & (F.col("one") == place)).alias("open")
+    one, other = F.min(place).alias("one"), F.max(place).alias("other")
+    digits = pieces.groupBy("digit").agg(F.min("whole").alias("low"), F.max("whole").alias("high"), one, other)
+    digits = written(digits.filter("one <> other").select("digit", F.expr("low <> high").alias("mixed")))
+    shared = written(pieces.join(digits, "digit"))
+    mixed = shared.filter("mixed")
+    equal = mixed.groupBy("digit", "whole").agg(one, other)
+    columns = ["doc", "anchor", "near", "far"]
+    return (
+        mixed.join(equal, ["digit", "whole"])
+        .select(*columns, F.expr("one <> other").alias("repeated"), (F.col("one") == place).alias("open"))
+        .union(shared.filter("NOT mixed").select(*columns, F.lit(True), F.lit(False)))
     )
 
 
