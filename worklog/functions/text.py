@@ -48,6 +48,12 @@ def blank_to_null(c: Column | str) -> Column:
     return F.when(s != "", s)
 
 
+def words(c: Column | str) -> Column:
+    """The longest runs of Unicode letters and digits in order, lower-cased; NULL has none."""
+    text = F.coalesce(_col(c), F.lit(""))
+    return F.transform(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0)), F.lower)
+
+
 def contains_ignore_case(text: Column | str, term: Column | str) -> Column:
     """Substring match after lower-casing both sides with Unicode rules."""
     return F.contains(F.lower(_col(text)), F.lower(_col(term)))
@@ -61,4 +67,5 @@ __all__ = [
     "contains_ignore_case",
     "strip",
     "strip_or_empty",
+    "words",
 ]
