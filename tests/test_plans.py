@@ -63,3 +63,10 @@ def test_replay_shuffles_the_log_only_once(spark, data_root):
     text = plan_text(sessions.run_sessionize(spark, os.path.join(data_root, "sf0.001")))
     assert "Bucketed: true" in text
     assert not re.search(r"hashpartitioning\(timer_id#\d+L?, _chunk#\d+L?", text)
+
+
+@pytest.mark.parametrize("run", [sessions.run_sessionize, sessions.run_timer_status], ids=lambda r: r.__name__)
+def test_replay_reads_the_log_four_times_at_most(spark, data_root, run):
+    text = plan_text(run(spark, os.path.join(data_root, "sf0.001")))
+    assert text.split("===")[0].count("Scan parquet") <= 2 * 4  # each scan is named in the tree and in its details
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("worklog_staged")]

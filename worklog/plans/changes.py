@@ -27,6 +27,7 @@ from worklog.operators.dedupe import one_per_key
 from worklog.operators.ranking import dense_new_ids, max_id
 from worklog import schema as S
 from worklog.plans.common import log_at, output_base, tables_at
+from worklog.session import checkpoint_dir
 from worklog.sources.tables import Tables, new_folder, table_path, write_table
 
 
@@ -39,8 +40,8 @@ class Applied:
     rejects: DataFrame | None = None
 
 
-def save_applied(spark: SparkSession, applied: Applied, label: str) -> str:
-    """Write a job's new tables and its rejects to a new folder below the output base.
+def save_applied(spark: SparkSession, applied: Applied, label: str) -> DataFrame:
+    """Write what a job produced to a new folder below the output base; returns its result as written.
 
     Tables are plain Parquet files here (entries ordered by start, so scans
     still skip row groups by time); ``write_tables`` gives the date-partitioned
@@ -52,7 +53,10 @@ def save_applied(spark: SparkSession, applied: Applied, label: str) -> str:
             write_table(df, target, name, by_start_date=False)
     if applied.rejects is not None:
         applied.rejects.write.parquet(table_path(target, "rejects"))
-    return target
+    saved = next((name for name, df in applied.tables.items() if df is applied.result and name in S.TABLES), "result")
+    if saved == "result":
+        applied.result.write.parquet(table_path(target, saved))
+    return spark.read.schema(applied.result.schema).parquet(table_path(target, saved))
 
 
 def _rejects(df: DataFrame, reason, *keys: str) -> DataFrame:
@@ -285,33 +289,28 @@ def merge_entry_changes(time_entries: DataFrame, changes: DataFrame) -> Applied:
     end; the last valid stop or edit sets the (stripped) description; a
     discard deletes the entry.
     """
+    checkpoint_dir(changes.sparkSession)
     entries = one_per_key(time_entries, ["id"])
-    ch = one_per_key(changes, ["seq"]).join(
-        entries.select(F.col("id").alias("entry_id"), "started_at"), "entry_id"
-    )
-    first_discard = ch.where(F.col("op") == "discard").groupBy("entry_id").agg(F.min("seq").alias("_discard_seq"))
-    live = ch.join(first_discard, "entry_id", "left").where(
-        F.col("_discard_seq").isNull() | (F.col("seq") < F.col("_discard_seq"))
+    known = one_per_key(changes, ["seq"]).join(entries.select(F.col("id").alias("entry_id"), "started_at"), "entry_id").checkpoint()
+    first_discard = known.where(F.col("op") == "discard").groupBy("entry_id").agg(F.min("seq").alias("_discard_seq"))
+    live = known.join(first_discard, "entry_id", "left").where(
+        F.col("_discard_seq").isNull() | (F.col("seq") <= F.col("_discard_seq"))
     )
     bad_stop = (F.col("op") == "stop") & (F.col("ts") < F.col("started_at"))
     rejects = _rejects(live.where(bad_stop), "end_before_start", "seq")
-    valid = live.where(~bad_stop & F.col("op").isin("stop", "edit")).withColumn(
-        "_desc", strip_or_empty("description")
+    valid_text = F.when(F.col("op").isin("stop", "edit") & ~bad_stop, F.col("seq"))
+    outcome = live.groupBy(F.col("entry_id").alias("id")).agg(
+        F.max(F.col("op") == "discard").alias("_discarded"),
+        F.max_by(strip_or_empty("description"), valid_text).alias("_desc"),
+        F.max_by("ts", F.when(F.col("op") == "stop", valid_text)).alias("_end"),
     )
-    last_desc = _last_per(valid, "entry_id", ["_desc"])
-    last_stop = _last_per(valid.where(F.col("op") == "stop"), "entry_id", ["ts"])
-    out = (
-        entries.join(first_discard.withColumnRenamed("entry_id", "id"), "id", "left_anti")
-        .join(last_desc.withColumnRenamed("entry_id", "id"), "id", "left")
-        .join(last_stop.withColumnRenamed("entry_id", "id"), "id", "left")
-        .select(
-            "id",
-            "project_id",
-            F.coalesce("_desc", "description").alias("description"),
-            "started_at",
-            F.when(F.col("ts").isNotNull(), F.col("ts")).otherwise(F.col("ended_at")).alias("ended_at"),
-            "issue_id",
-        )
+    out = entries.join(outcome, "id", "left").where(~F.coalesce("_discarded", F.lit(False))).select(
+        "id",
+        "project_id",
+        F.coalesce("_desc", "description").alias("description"),
+        "started_at",
+        F.coalesce("_end", "ended_at").alias("ended_at"),
+        "issue_id",
     )
     return Applied(out, {"time_entries": out}, rejects)
 
@@ -397,6 +396,7 @@ def create_issues(t: Tables, rows: DataFrame) -> Applied:
     note is unknown, or its (repo, number) belongs to an issue or to an
     earlier accepted row.  Result: ``seq, status, repo, number, issue_id``.
     """
+    checkpoint_dir(rows.sparkSession)
     p = t.projects.select(F.col("id").alias("project_id"), F.lit(True).alias("_p_ok"))
     n = t.notes.select(F.col("id").alias("note_id"), F.lit(True).alias("_n_ok"))
     taken = t.issues.select("repo", "number", F.lit(True).alias("_taken"))
@@ -417,7 +417,7 @@ def create_issues(t: Tables, rows: DataFrame) -> Applied:
         F.when(F.col("_reason").isNotNull(), F.col("_reason")).when(
             F.col("seq") != F.col("_first_seq"), F.lit("duplicate_repo_number")
         ),
-    )
+    ).checkpoint()
     accepted = dense_new_ids(checked.where(F.col("_reason").isNull()), [F.col("seq")], max_id(t.issues), "issue_id")
     refused = checked.where(F.col("_reason").isNotNull())
     result = accepted.select(
@@ -460,15 +460,13 @@ def set_issue_states(issues: DataFrame, changes: DataFrame) -> Applied:
 def run_ensure_projects(spark: SparkSession, folder: str) -> DataFrame:
     t = tables_at(spark, folder)
     applied = ensure_projects_from_commands(t.projects, log_at(spark, folder, "timer_commands"))
-    save_applied(spark, applied, "ensure-projects")
-    return applied.result
+    return save_applied(spark, applied, "ensure-projects")
 
 
 def run_stop_entries(spark: SparkSession, folder: str) -> DataFrame:
     t = tables_at(spark, folder)
     applied = stop_entries(t.time_entries, log_at(spark, folder, "entry_changes"))
-    save_applied(spark, applied, "stop-entries")
-    return applied.result
+    return save_applied(spark, applied, "stop-entries")
 
 
 def run_edit_descriptions(spark: SparkSession, folder: str) -> DataFrame:
@@ -484,5 +482,4 @@ def run_discard_entries(spark: SparkSession, folder: str) -> DataFrame:
 def run_entry_change_merge(spark: SparkSession, folder: str) -> DataFrame:
     t = tables_at(spark, folder)
     applied = merge_entry_changes(t.time_entries, log_at(spark, folder, "entry_changes"))
-    save_applied(spark, applied, "entry-changes")
-    return applied.result
+    return save_applied(spark, applied, "entry-changes")

@@ -22,7 +22,8 @@ from worklog.operators.dedupe import one_per_key
 from worklog.operators.scan import DEFAULT_CHUNK, running_last
 from worklog.plans.changes import Applied, create_issues, save_applied, set_project_repos
 from worklog.plans.common import log_at, output_base, tables_at
-from worklog.sources.tables import Tables, new_folder, table_path, write_tables
+from worklog.session import checkpoint_dir
+from worklog.sources.tables import Tables, new_folder, table_path
 
 # Prompt templates of the drafting dialog, per language.  ``{title}`` and
 # ``{body}`` are replaced by the note's texts verbatim.
@@ -283,6 +284,7 @@ def register_issues(t: Tables, receipts: DataFrame, forge: str = DEFAULT_FORGE)
     taken; the project then records that repo.  Result per ``seq``:
     ``status`` (created, failed, rejected), ``number``, ``url``, ``detail``.
     """
+    checkpoint_dir(receipts.sparkSession)
     pattern = _url_regex(forge)
     r = one_per_key(receipts, ["seq"])
     url = F.regexp_extract("stdout", "(" + pattern + ")", 1)
@@ -290,7 +292,7 @@ def register_issues(t: Tables, receipts: DataFrame, forge: str = DEFAULT_FORGE)
     number = F.when(url != "", digits).try_cast("int")
     staged = r.withColumn("_url", url).withColumn("_number", number).withColumn(
         "_ok", (F.col("exit_code") == 0) & F.col("_number").isNotNull()
-    )
+    ).checkpoint()
     failed = staged.where(~F.col("_ok")).select(
         "seq",
         F.lit("failed").alias("status"),
@@ -414,7 +416,7 @@ def run_assistant_reply_parsing(spark: SparkSession, folder: str) -> DataFrame:
     target = new_folder(output_base(spark), "assistant-replies")
     calls.write.parquet(table_path(target, "calls"))
     drafts.write.parquet(table_path(target, "drafts"))
-    return drafts
+    return spark.read.schema(drafts.schema).parquet(table_path(target, "drafts"))
 
 
 def run_validate_submissions(spark: SparkSession, folder: str) -> DataFrame:
@@ -428,14 +430,10 @@ def run_validate_submissions(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_register_issues(spark: SparkSession, folder: str) -> DataFrame:
     t = tables_at(spark, folder)
-    applied = register_issues(t, log_at(spark, folder, "issue_receipts"))
-    save_applied(spark, applied, "register-issues")
-    return applied.result
+    return save_applied(spark, register_issues(t, log_at(spark, folder, "issue_receipts")), "register-issues")
 
 
 def run_issue_recording(spark: SparkSession, folder: str) -> DataFrame:
     t = tables_at(spark, folder)
     applied = issue_recording(t, log_at(spark, folder, "issue_receipts"))
-    target = new_folder(output_base(spark), "issue-recording")
-    write_tables(Tables(**{name: applied.tables[name] for name in ("customers", "projects", "time_entries", "notes", "issues")}), target)
-    return applied.result
+    return save_applied(spark, applied, "issue-recording")

@@ -15,6 +15,8 @@ parents' final kept rows.  Duplicate keys are found with partial aggregates
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,13 +55,8 @@ def _shared_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     return nonnull.join(dup, keys, "left_semi")
 
 
-def _dangling(child: DataFrame, col: str, parent: DataFrame) -> DataFrame:
-    ids = parent.where(F.col("id").isNotNull()).select(F.col("id").alias(col)).distinct()
-    return child.where(F.col(col).isNotNull()).join(ids, col, "left_anti")
-
-
-def _row_rules(name: str, df: DataFrame) -> DataFrame:
-    """Rules a row breaks on its own (NOT NULL and checks), found in one pass over the table."""
+def _row_rules(name: str, df: DataFrame) -> Column:
+    """The rules that a row breaks on its own (NOT NULL and checks), with NULL in place of those it keeps."""
     rules: list[Column] = []
     for f in S.TABLES[name].fields:
         if not f.nullable:
@@ -68,33 +65,57 @@ def _row_rules(name: str, df: DataFrame) -> DataFrame:
         rules.append(F.when(F.col("ended_at") < F.col("started_at"), F.lit("check:ended_at")))
     if name == "notes":
         rules.append(F.when(F.col("project_id").isNull() & F.col("customer_id").isNull(), F.lit("check:owner")))
-    broken = F.filter(F.array(*rules), lambda r: r.isNotNull())
-    return df.select("id", F.explode(broken).alias("rule"))
-
+    return F.array(*rules)
 
-def integrity_violations(t: Tables) -> DataFrame:
-    """One row per distinct (table_name, rule, id) breaking a declared rule."""
-    tables = dict(t.items())
-    parts: list[DataFrame] = []
 
-    def add(name: str, frames: list[DataFrame]) -> None:
-        for f in frames:
-            parts.append(f.select(F.lit(name).alias("table_name"), "rule", F.col("id").cast("long").alias("id")))
+def _claims(name: str, df: DataFrame) -> DataFrame:
+    """All that one pass over a table says about broken rules: ``rule, id``, and the ``parent`` row that would heal it.
 
-    for name, df in tables.items():
-        add(name, [_row_rules(name, df)])
-        add(name, [_shared_keys(df, ["id"]).select(F.lit("primary_key").alias("rule"), "id")])
-        if name in UNIQUE_KEYS:
-            add(name, [_shared_keys(df, UNIQUE_KEYS[name]).select(F.lit(UNIQUE_RULE[name]).alias("rule"), "id")])
-    for child, col, parent, _ in FOREIGN_KEYS:
-        add(
-            child,
-            [_dangling(tables[child], col, tables[parent]).select(F.lit(f"foreign_key:{col}").alias("rule"), "id")],
+    A rule that the row breaks on its own has no parent.
+    """
+    nobody = F.struct(F.lit(None).cast("string").alias("table"), F.lit(None).cast("long").alias("id"))
+    broken = F.transform(F.array_compact(_row_rules(name, df)), lambda rule: F.struct(rule.alias("rule"), nobody.alias("parent")))
+    links = [
+        F.when(
+            F.col(column).isNotNull(),
+            F.struct(
+                F.lit(f"foreign_key:{column}").alias("rule"),
+                F.struct(F.lit(parent).alias("table"), F.col(column).cast("long").alias("id")).alias("parent"),
+            ),
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+        for child, column, parent, _ in FOREIGN_KEYS
+        if child == name
+    ]
+    claims = F.concat(broken, F.array_compact(F.array(*links))) if links else broken
+    return df.select(F.lit(name).alias("table_name"), F.col("id").cast("long").alias("id"), F.inline(claims))
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, frames)
+
+
+def integrity_violations(t: Tables) -> DataFrame:
+    """One row per distinct (table_name, rule, id) breaking a declared rule.
+
+    Each table is read once for the rules of its rows and all its references,
+    and once, ids only, to count how often each id occurs; only unique keys
+    take two more passes over their columns.
+    """
+    tables = dict(t.items())
+    claims = _union([_claims(name, df) for name, df in tables.items()])
+    ids = _union([df.where("id IS NOT NULL").select(F.lit(name).alias("table_name"), F.col("id").cast("long").alias("id")) for name, df in tables.items()])
+    ids = ids.groupBy("table_name", "id").agg(F.count(F.lit(1)).alias("n"))
+    parents = ids.select(F.struct(F.col("table_name").alias("table"), "id").alias("parent"))
+    columns = ["table_name", "rule", "id"]
+    found = [
+        # A missing parent equals no row, so rules without one always stay.
+        claims.join(parents, (claims["parent.table"] == parents["parent.table"]) & (claims["parent.id"] == parents["parent.id"]), "left_anti"),
+        ids.where("n > 1").withColumn("rule", F.lit("primary_key")),
+    ]
+    for name, keys in UNIQUE_KEYS.items():
+        shared = _shared_keys(tables[name].select(F.col("id").cast("long").alias("id"), *keys), keys)
+        found.append(shared.select(F.lit(name).alias("table_name"), F.lit(UNIQUE_RULE[name]).alias("rule"), "id"))
+    return _union([df.select(*columns) for df in found]).distinct()
 
 
 # --------------------------------------------------------------------------

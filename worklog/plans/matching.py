@@ -119,6 +119,4 @@ def run_find_existing_issues(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_link_mentioned_issues(spark: SparkSession, folder: str) -> DataFrame:
     t = tables_at(spark, folder)
-    applied = link_mentioned_issues(t.time_entries, t.issues)
-    save_applied(spark, applied, "linked-issues")
-    return applied.result
+    return save_applied(spark, link_mentioned_issues(t.time_entries, t.issues), "linked-issues")

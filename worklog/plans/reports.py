@@ -552,7 +552,10 @@ def run_history_report(spark: SparkSession, folder: str) -> DataFrame:
     report.project_totals.write.parquet(table_path(target, "project_totals"))
     report.issue_totals.write.parquet(table_path(target, "issue_totals"))
     report.period_total.write.parquet(table_path(target, "period_total"))
-    return report.timesheet
+    report.timesheet.write.parquet(table_path(target, "timesheet"))
+    report.release()
+    timesheet = spark.read.schema(report.timesheet.schema).parquet(table_path(target, "timesheet"))
+    return timesheet.orderBy(F.desc("started_at"), F.desc("id"))
 
 
 def run_daily_project_hours(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,6 +39,7 @@ from worklog.functions.timing import elapsed_us, fmt_hms, truncate_secs
 from worklog.operators.ranking import dense_new_ids, max_id
 from worklog.plans.changes import Applied, ensure_projects
 from worklog.plans.common import log_at, output_base, run_clock, tables_at
+from worklog.session import checkpoint_dir
 from worklog.sources.tables import Tables, new_folder, write_tables
 
 DEFAULT_CHUNK = 1 << 16
@@ -57,9 +58,11 @@ def stage_commands(commands: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame
     drops repeated deliveries there (the de-duplication key includes the
     partitioning key, so it needs no second shuffle); each task then writes
     exactly one bucket.  Reading the bucketed table keeps that partitioning,
-    so the later windows and per-chunk aggregates run without another scan
-    or shuffle of the log, and the written table cuts the lineage: a lost
+    so the later windows and per-chunk aggregates run without another
+    shuffle of the log, and the written table cuts the lineage: a lost
     executor re-reads staged rows instead of re-running the scan.
+
+    The catalog knows the table only while it is being opened.
     """
     spark = commands.sparkSession
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -75,7 +78,10 @@ def stage_commands(commands: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame
         .option("path", folder)
         .saveAsTable(name)
     )
-    return spark.table(name)
+    staged = spark.table(name)
+    # The files are external to the catalog and stay.
+    spark.sql(f"DROP TABLE {name}")
+    return staged
 
 
 def _local(order: str = "seq", start=W.unboundedPreceding, end=W.currentRow):
@@ -100,46 +106,37 @@ def _opens(c: DataFrame) -> Column:
     return (F.col("action") == "toggle") & (strip_or_empty("project") != "")
 
 
-def _positions(acc: DataFrame) -> DataFrame:
-    """Add ``_pos``: the 1-based count of non-reset commands since the last reset (0 for a reset)."""
-    a = acc.withColumn("_n", _opens(acc).cast("int")).withColumn("_r", 1 - F.col("_n"))
-    a = a.withColumn("_cum_n", F.sum("_n").over(_local())).withColumn(
-        "_cum_at_reset", F.max(F.when(F.col("_r") == 1, F.col("_cum_n"))).over(_local())
+def _placed(acc: DataFrame) -> DataFrame:
+    """Add the place of each accepted command in its timer's log.
+
+    ``_pos``: the 1-based count of non-reset commands since the last reset (0
+    for a reset).  ``_next``: the timer's next accepted command as (seq, ts,
+    description), or NULL.
+    """
+    command = F.struct("seq", "ts", "description")
+    a = (
+        acc.withColumn("_n", _opens(acc).cast("int"))
+        .withColumn("_cum_n", F.sum("_n").over(_local()))
+        .withColumn("_cum_at_reset", F.max(F.when(F.col("_n") == 0, F.col("_cum_n"))).over(_local()))
     )
-    summary = a.groupBy(*_KEY).agg(
-        F.sum("_n").alias("_total_n"),
-        F.max("_r").alias("_has_reset"),
-        F.max(F.when(F.col("_r") == 1, F.col("_cum_n"))).alias("_n_before_reset"),
+    # What a chunk hands to its neighbours: its count since the last reset, or all if it has none, and its first command.
+    chunks = a.groupBy(*_KEY).agg(
+        F.sum("_n").alias("_total"), F.max("_cum_at_reset").alias("_at_reset"), F.min_by(command, F.col("seq")).alias("_first")
     )
-    summary = summary.withColumn("_tail_n", F.col("_total_n") - F.col("_n_before_reset"))
-    summary = summary.withColumn("_s_incl", F.sum("_total_n").over(_across(end=W.currentRow)))
-    summary = summary.withColumn("_s_excl", F.col("_s_incl") - F.col("_total_n"))
-    last_reset = F.last(
-        F.when(F.col("_has_reset") == 1, F.struct(F.col("_s_incl").alias("s"), F.col("_tail_n").alias("tail"))),
-        ignorenulls=True,
-    ).over(_across())
-    summary = summary.withColumn("_lr", last_reset)
-    carry_in = F.when(
-        F.col("_lr").isNull(), F.col("_s_excl")
-    ).otherwise(F.col("_lr.tail") + F.col("_s_excl") - F.col("_lr.s"))
-    carry = summary.select(*_KEY, carry_in.alias("_carry_n"))
-    a = a.join(carry, _KEY)
-    pos = F.when(F.col("_cum_at_reset").isNotNull(), F.col("_cum_n") - F.col("_cum_at_reset")).otherwise(
-        F.col("_carry_n") + F.col("_cum_n")
+    chunks = chunks.withColumn("_all", F.sum("_total").over(_across(end=W.currentRow)))
+    reset = F.when(F.col("_at_reset").isNotNull(), F.col("_all") - F.col("_total") + F.col("_at_reset"))
+    carry = chunks.withColumn("_reset_all", F.last(reset, ignorenulls=True).over(_across())).select(
+        *_KEY,
+        (F.col("_all") - F.col("_total") - F.coalesce("_reset_all", F.lit(0))).alias("_carry_n"),
+        F.lead("_first").over(W.partitionBy("timer_id").orderBy("_chunk")).alias("_next_chunk"),
     )
-    return a.withColumn("_pos", F.when(F.col("_n") == 1, pos).otherwise(F.lit(0))).drop(
-        "_cum_n", "_cum_at_reset", "_carry_n", "_r"
-    )
-
-
-def _with_next(acc: DataFrame) -> DataFrame:
-    """Add ``_next``: the timer's next accepted command as (seq, ts, description), or NULL."""
-    nxt = F.struct(F.col("seq").alias("seq"), F.col("ts").alias("ts"), F.col("description").alias("description"))
-    a = acc.withColumn("_next_local", F.lead(nxt).over(W.partitionBy(*_KEY).orderBy("seq")))
-    firsts = acc.groupBy(*_KEY).agg(F.min_by(nxt, F.col("seq")).alias("_first"))
-    following = firsts.select(*_KEY, F.lead("_first").over(W.partitionBy("timer_id").orderBy("_chunk")).alias("_next_chunk"))
-    return a.join(following, _KEY).withColumn("_next", F.coalesce("_next_local", "_next_chunk")).drop(
-        "_next_local", "_next_chunk"
+    pos = F.col("_cum_n") + F.coalesce(-F.col("_cum_at_reset"), F.col("_carry_n"))
+    return (
+        a.withColumn("_next", F.lead(command).over(W.partitionBy(*_KEY).orderBy("seq")))
+        .join(carry, _KEY)
+        .withColumn("_next", F.coalesce("_next", "_next_chunk"))
+        .withColumn("_pos", F.when(F.col("_n") == 1, pos).otherwise(F.lit(0)))
+        .drop("_cum_n", "_cum_at_reset", "_carry_n", "_next_chunk")
     )
 
 
@@ -154,10 +151,16 @@ def replay(commands: DataFrame, chunk: int = DEFAULT_CHUNK) -> tuple[DataFrame,
     rejected = checked.where(~F.col("accepted")).select(
         "timer_id", "seq", "ts", F.lit("ts_before_last_accepted").alias("reason")
     )
-    acc = _with_next(_positions(checked.where(F.col("accepted"))))
-    starts = acc.where((F.col("_n") == 1) & (F.pmod(F.col("_pos"), F.lit(2)) == 1))
+    return _sessions(_placed(checked.where(F.col("accepted")))), rejected
+
+
+def _starts() -> Column:
+    return (F.col("_n") == 1) & (F.pmod(F.col("_pos"), F.lit(2)) == 1)
+
+
+def _sessions(placed: DataFrame) -> DataFrame:
     closing_desc = F.when(F.col("_next").isNotNull() & F.col("_next.description").isNotNull(), F.col("_next.description"))
-    sessions = starts.select(
+    return placed.where(_starts()).select(
         "timer_id",
         F.col("seq").alias("start_seq"),
         strip("project").alias("project"),
@@ -166,7 +169,6 @@ def replay(commands: DataFrame, chunk: int = DEFAULT_CHUNK) -> tuple[DataFrame,
         F.col("ts").alias("started_at"),
         F.col("_next.ts").alias("ended_at"),
     )
-    return sessions, rejected
 
 
 def sessionize(commands: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
@@ -175,17 +177,17 @@ def sessionize(commands: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
 
 
 def timer_status(commands: DataFrame, clock: Clock, lang: str = "en", chunk: int = DEFAULT_CHUNK) -> DataFrame:
-    """Per timer: running or idle; for a running timer its project, elapsed seconds and label."""
-    sessions = sessionize(commands, chunk)
-    return status_from_sessions(commands.select("timer_id").distinct(), sessions, clock, lang)
+    """Per timer: running or idle; for a running timer its project, elapsed seconds and label.
 
-
-def status_from_sessions(timers: DataFrame, sessions: DataFrame, clock: Clock, lang: str = "en") -> DataFrame:
-    """Status rows for ``timers`` given their sessions; only a timer's last session can be open."""
-    running = sessions.where(F.col("ended_at").isNull()).select(
-        "timer_id", "project", truncate_secs(elapsed_us(clock)).alias("elapsed_secs")
-    )
-    return timers.join(running, "timer_id", "left").select(
+    Every timer has an accepted command, its first one, and only the session
+    of its last command can be open.
+    """
+    placed = _placed(accept_commands(stage_commands(commands, chunk)).where("accepted"))
+    still_open = F.when(_starts() & F.col("_next").isNull(), F.struct(strip("project").alias("project"), "ts"))
+    timers = placed.groupBy("timer_id").agg(F.max(still_open).alias("session"))
+    return timers.select(
+        "timer_id", "session.project", truncate_secs(elapsed_us(clock, "session.ts")).alias("elapsed_secs")
+    ).select(
         "timer_id",
         F.col("project").isNotNull().alias("running"),
         "project",
@@ -210,6 +212,8 @@ def timer_replay(t: Tables, commands: DataFrame, chunk: int = DEFAULT_CHUNK) ->
     rejects: commands stamped before their timer's last accepted command.
     """
     sessions, rejected = replay(commands, chunk)
+    checkpoint_dir(commands.sparkSession)
+    sessions = sessions.checkpoint()
     ensured = ensure_projects(t.projects, sessions.select(F.col("project").alias("name"), F.col("started_at").alias("ts")))
     ids = ensured.result.select(F.col("name").alias("project"), "project_id")
     result = sessions.join(ids, "project").select(
@@ -245,4 +249,5 @@ def run_timer_replay(spark: SparkSession, folder: str) -> DataFrame:
     target = new_folder(output_base(spark), "timer-replay")
     write_tables(t.replace(**applied.tables), target)
     applied.rejects.write.parquet(target + "/rejected_commands.parquet")
-    return applied.result
+    applied.result.write.parquet(target + "/sessions.parquet")
+    return spark.read.schema(applied.result.schema).parquet(target + "/sessions.parquet")
