@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from worklog.llm.rows import documents_at, written
 from worklog.llm.words import SLICE_BYTES, byte_slices, mix
+from worklog.operators.skew import join_frequent
 
 LENGTH = 200
 # An anchor lies at most this far behind the start of its string.
@@ -152,15 +153,15 @@ def _sorted_out(pieces: DataFrame) -> DataFrame:
     that are equal as a whole, one goes on for the others to meet.
     """
     place = F.xxhash64("doc", "anchor")
-    one, other = F.min(place).alias("one"), F.max(place).alias("other")
-    digits = pieces.groupBy("digit").agg(F.min("whole").alias("low"), F.max("whole").alias("high"), one, other)
-    digits = written(digits.filter("one <> other").select("digit", F.expr("low <> high").alias("mixed")))
-    shared = written(pieces.join(digits, "digit"))
+    ends = F.min(place).alias("one"), F.max(place).alias("other"), F.count("*").alias("size")
+    digits = pieces.groupBy("digit").agg(F.min("whole").alias("low"), F.max("whole").alias("high"), *ends)
+    digits = written(digits.filter("one <> other").select("digit", "size", F.expr("low <> high").alias("mixed")))
+    shared = written(join_frequent(pieces, digits, ["digit"], "size", pieces.count()).drop("size"))
     mixed = shared.filter("mixed")
-    equal = mixed.groupBy("digit", "whole").agg(one, other)
+    equal = written(mixed.groupBy("digit", "whole").agg(*ends))
     columns = ["doc", "anchor", "near", "far"]
     return (
-        mixed.join(equal, ["digit", "whole"])
+        join_frequent(mixed, equal, ["digit", "whole"], "size", mixed.count())
         .select(*columns, F.expr("one <> other").alias("repeated"), (F.col("one") == place).alias("open"))
         .union(shared.filter("NOT mixed").select(*columns, F.lit(True), F.lit(False)))
     )
