@@ -552,10 +552,11 @@ def run_history_report(spark: SparkSession, folder: str) -> DataFrame:
     report.project_totals.write.parquet(table_path(target, "project_totals"))
     report.issue_totals.write.parquet(table_path(target, "issue_totals"))
     report.period_total.write.parquet(table_path(target, "period_total"))
-    report.timesheet.write.parquet(table_path(target, "timesheet"))
+    # The rows are in order when they are written; their numbers bring the order back.
+    timesheet = report.timesheet.withColumn("row", F.monotonically_increasing_id())
+    timesheet.write.parquet(table_path(target, "timesheet"))
     report.release()
-    timesheet = spark.read.schema(report.timesheet.schema).parquet(table_path(target, "timesheet"))
-    return timesheet.orderBy(F.desc("started_at"), F.desc("id"))
+    return spark.read.schema(timesheet.schema).parquet(table_path(target, "timesheet")).orderBy("row").drop("row")
 
 
 def run_daily_project_hours(spark: SparkSession, folder: str) -> DataFrame:
