@@ -58,13 +58,14 @@ def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose id and text are in ``kept`` (``doc_id``, ``text_key``), each once.
 
     Rows that repeat both id and text count as one document.  All columns of
-    ``docs`` stay as they are; the join key lives in a column of its own name.
+    ``docs`` stay as they are, whatever their names: each row travels as one
+    struct beside its key.
     """
     key = F.struct(F.col("doc_id").alias("id"), text_key(F.col("text")).alias("text"))
-    wanted = kept.select(F.struct(F.col("doc_id").alias("id"), F.col("text_key").alias("text")).alias("_kept_key"))
+    wanted = kept.select(F.struct(F.col("doc_id").alias("id"), F.col("text_key").alias("text")).alias("kept_key"))
+    packed = docs.select(key.alias("key"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"))
     return (
-        docs.withColumn("_row_key", key)
-        .join(wanted, F.col("_row_key").eqNullSafe(F.col("_kept_key")), "left_semi")
-        .dropDuplicates(["_row_key"])
-        .drop("_row_key")
+        packed.join(wanted, F.col("key").eqNullSafe(F.col("kept_key")), "left_semi")
+        .dropDuplicates(["key"])
+        .select(*(F.col(f"doc.`{c}`").alias(c) for c in docs.columns))
     )
