@@ -163,9 +163,6 @@ def test_languages(spark, nothing):
 
 
 def test_quality(spark, docs, nothing):
-    texts = spark.createDataFrame([("the cat sat on the mat",), ("a cat is a cat",), (None,)], "text string")
-    costs = quality.kneser_ney(quality.count_ngrams(texts))
-    assert np.allclose(np.exp(-costs.astype(float)).reshape(-1, 64).sum(axis=1), 1, atol=1e-3)
     found = {r.doc_id: r for r in quality.score_quality(docs, docs).collect()}
     assert len(found) == docs.count() and not found[0].good and found[8].good
     assert quality.score_quality(nothing, nothing).count() == 0

@@ -1,29 +1,32 @@
 """Text quality as perplexity under an n-gram model of trusted documents.
 
-The model is an interpolated modified Kneser-Ney model over characters, which
-fall into 64 classes.  Counts are summed and joined in Spark, sharded by
-n-gram: each order is joined with the totals of its contexts and with the
-probabilities of the next lower order.  As there are at most ``64 ** ORDER``
-n-grams, the finished probabilities have a fixed bound whatever the size of
-the corpus; every worker holds them as one array and looks up all n-grams of
-its documents.
+The model is an interpolated modified Kneser-Ney model over whole characters
+of any script; it grows with the trusted text.  Its counts stay spread over the
+cluster.  Documents are dealt to blocks of bounded size, and each block sends
+its distinct n-grams, a few percent of its characters, to be joined with the
+counts of every order.  The probabilities come back to the block, which then
+scores its documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import sys
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worklog.llm.rows import documents_at, stored
-from worklog.llm.words import byte_slices
 
 ORDER = 4
-_BITS = 6
+# Texts count as if they followed line breaks.
+_START = "\n" * (ORDER - 1)
+# Bytes of text that are scored together, and characters that are looked at in one step.
+BLOCK_BYTES = 32 << 20
+SLICE_CHARACTERS = 1 << 20
+_BASE = np.uint64(0x5851F42D4C957F2D)
 # Rows of labels that may be sent to all executors instead of shuffling the texts.
 BROADCAST_LABELS = 5_000_000
 # A document may be this many times as far above its language's median as the 25 % quantile is below it.
@@ -32,59 +35,58 @@ TOLERANCE = 6.0
 PRIOR_CHARACTERS = 100
 
 
-def character_classes() -> np.ndarray:
-    """Class of each byte, from 1: small letters, capitals, digits, white space, marks, and bytes beyond ASCII."""
-    classes = np.zeros(256, dtype=np.uint32)
-    for byte in range(256):
-        character = chr(byte)
-        if byte >= 0xC0:
-            classes[byte] = 63
-        elif byte >= 0x80:
-            classes[byte] = 47 + byte % 16
-        elif character.islower():
-            classes[byte] = 1 + byte - ord("a")
-        elif character.isupper():
-            classes[byte] = 27
-        elif character.isdigit():
-            classes[byte] = 28
-        elif character == "\n":
-            classes[byte] = 29
-        elif character.isspace() or byte < 32:
-            classes[byte] = 30
-        elif character in ".,":
-            classes[byte] = 31
-        else:
-            classes[byte] = 32 + byte % 15
-    return classes
-
-
-_CLASSES = character_classes()
-
-
-def ngrams(data: np.ndarray, order: int = ORDER) -> np.ndarray:
-    """The n-gram that ends at each byte of a text, as a number; class 0 stands before the text."""
-    codes = np.concatenate([np.zeros(order - 1, np.uint32), _CLASSES[data]])
-    grams = np.zeros(len(data), dtype=np.uint32)
-    for k in range(order):
-        grams = (grams << np.uint32(_BITS)) | codes[k : k + len(data)]
-    return grams
+class Ngrams:
+    """The n-grams that end at each character of some pieces of text, each piece led by ``ORDER - 1`` characters.
+
+    ``keys`` are 64-bit hashes, which only have to tell the n-grams of one block
+    apart; ``piece`` is the number of the piece that each n-gram is from.
+    """
+
+    def __init__(self, pieces: list[str]) -> None:
+        self._characters = np.frombuffer("".join(pieces).encode("utf-32-le"), np.uint32)
+        lengths = np.array([len(p) for p in pieces], dtype=np.int64) - len(_START)
+        self.piece = np.repeat(np.arange(len(pieces)), lengths)
+        self._begins = np.arange(len(self.piece)) + len(_START) * self.piece
+        self.keys = np.zeros(len(self.piece), dtype=np.uint64)
+        for k in range(ORDER):
+            self.keys = (self.keys ^ (self.keys >> np.uint64(31))) * _BASE + self._characters[self._begins + k]
+
+    def distinct(self) -> tuple[list[str], np.ndarray]:
+        """Each different n-gram, and how often it occurs."""
+        _, first, counts = np.unique(self.keys, return_index=True, return_counts=True)
+        characters = self._characters[self._begins[first][:, None] + np.arange(ORDER)]
+        joined = characters.tobytes().decode("utf-32-le")
+        return [joined[i : i + ORDER] for i in range(0, len(joined), ORDER)], counts
+
+
+def pieces_of(texts: Iterable[str | None]) -> Iterator[tuple[list[int], list[str]]]:
+    """Cut texts into pieces and group them to steps of bounded size; gives each piece's text by its place."""
+    rows: list[int] = []
+    pieces: list[str] = []
+    size = 0
+    for row, text in enumerate(texts):
+        led = _START + (text or "")
+        for begin in range(0, len(led) - len(_START), SLICE_CHARACTERS):
+            rows.append(row)
+            pieces.append(led[begin : begin + SLICE_CHARACTERS + len(_START)])
+            size += len(pieces[-1])
+            if size >= SLICE_CHARACTERS:
+                yield rows, pieces
+                rows, pieces, size = [], [], 0
+    if pieces:
+        yield rows, pieces
 
 
 def count_ngrams(texts: DataFrame) -> DataFrame:
-    """How often each n-gram of the highest order occurs in the column ``text``."""
+    """How often each n-gram of the highest order occurs in the column ``text``: ``gram``, ``n``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << (_BITS * ORDER), dtype=np.uint32)
         for batch in batches:
-            for _, data, bounds in byte_slices(batch.column("text")):
-                for i in range(len(bounds) - 1):
-                    np.add.at(total, ngrams(data[bounds[i] : bounds[i + 1]]), 1)
-        found = np.flatnonzero(total)
-        for k in range(0, len(found), 100_000):
-            part = found[k : k + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(part, pa.int64()), pa.array(total[part], pa.int64())], ["gram", "n"])
-
-    counts = texts.select("text").filter("text IS NOT NULL").mapInArrow(count, "gram bigint, n bigint")
+            for _, pieces in pieces_of(batch.column("text").to_pylist()):
+                grams, counts = Ngrams(pieces).distinct()
+                yield pa.RecordBatch.from_arrays([pa.array(grams, pa.string()), pa.array(counts, pa.int64())], ["gram", "n"])
+
+    counts = texts.select("text").filter("text IS NOT NULL").mapInArrow(count, "gram string, n bigint")
     return counts.groupBy("gram").agg(F.sum("n").alias("n"))
 
 
@@ -100,59 +102,77 @@ def _discounts(counts: DataFrame) -> list[float]:
     return [min(max(d, 0.05), k - 0.05) for k, d in enumerate(found, 1)]
 
 
-def kneser_ney(counts: DataFrame) -> np.ndarray:
-    """Negative log-probability of the last character of every n-gram, given the others.
+def kneser_ney(grams: DataFrame, counts: DataFrame) -> DataFrame:
+    """Probability ``p`` of the last character of each ``gram``, given the others; each n-gram is wanted once.
 
-    ``counts`` has the n-grams of the highest order (``gram``, ``n``).  Lower
-    orders count in how many different continuations an n-gram occurs.
+    ``counts`` has the n-grams of the highest order in the trusted text
+    (``gram``, ``n``).  Lower orders count before how many different characters
+    an n-gram occurs.  The lowest one falls back on all Unicode characters
+    alike, so that no text is impossible.
     """
+    shorter = F.expr("substring(gram, 2)")
     by_order = {ORDER: stored(counts)}
+    wanted = {ORDER: grams.select("gram")}
     for order in range(ORDER - 1, 0, -1):
-        shorter = F.col("gram").bitwiseAND((1 << (_BITS * order)) - 1).alias("gram")
-        by_order[order] = by_order[order + 1].groupBy(shorter).agg(F.count("*").alias("n"))
+        by_order[order] = stored(by_order[order + 1].groupBy(shorter.alias("gram")).agg(F.count("*").alias("n")))
+        wanted[order] = wanted[order + 1].select(shorter.alias("gram")).distinct()
 
-    lower = None
-    filled = np.full(1, 1.0 / (1 << _BITS), dtype=np.float32)
+    below = wanted[1].select(F.lit("").alias("shorter")).distinct().withColumn("below", F.lit(1.0 / (sys.maxunicode + 1)))
     for order in range(1, ORDER + 1):
         discounts = F.array(*map(F.lit, _discounts(by_order[order])))
-        own = by_order[order].withColumn("context", F.shiftright("gram", _BITS))
-        own = own.withColumn("discount", F.element_at(discounts, F.least("n", F.lit(3)).cast("int")))
-        contexts = own.groupBy("context").agg(F.sum("n").alias("total"), F.sum("discount").alias("left"))
-        own = own.join(contexts, "context")
-        if lower is None:
-            own = own.withColumn("below", F.lit(1.0 / (1 << _BITS)))
-        else:
-            own = own.withColumn("shorter", F.col("gram").bitwiseAND((1 << (_BITS * (order - 1))) - 1))
-            own = own.join(lower.select(F.col("gram").alias("shorter"), F.col("p").alias("below")), "shorter")
-        chance = (F.col("n") - F.col("discount") + F.col("left") * F.col("below")) / F.col("total")
-        lower = stored(own.select("gram", chance.alias("p")))
-
-        # An n-gram never seen has what its context leaves to the next lower order; all of it, if that is new too.
-        rest = np.ones(1 << (_BITS * (order - 1)), dtype=np.float32)
-        unseen = contexts.select("context", (F.col("left") / F.col("total")).alias("rest")).toArrow()
-        rest[unseen["context"].to_numpy()] = unseen["rest"].to_numpy()
-        filled = np.tile(filled, 1 << _BITS)
-        filled.reshape(len(rest), 1 << _BITS)[:] *= rest[:, None]
-        seen = lower.toArrow()
-        filled[seen["gram"].to_numpy()] = seen["p"].to_numpy()
-    np.log(filled, out=filled)
-    return np.negative(filled, out=filled)
-
-
-def _scores(model: Broadcast):
-    @F.arrow_udf("struct<n:bigint,cost:double>")
-    def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        costs = model.value
-        for texts in batches:
-            lengths, sums = [], []
-            for _, data, bounds in byte_slices(texts):
-                for i in range(len(bounds) - 1):
-                    grams = ngrams(data[bounds[i] : bounds[i + 1]])
-                    lengths.append(len(grams))
-                    sums.append(float(costs[grams].sum(dtype=np.float64)))
-            yield pa.StructArray.from_arrays([pa.array(lengths, pa.int64()), pa.array(sums, pa.float64())], ["n", "cost"])
-
-    return scores
+        own = by_order[order].withColumn("discount", F.element_at(discounts, F.least("n", F.lit(3)).cast("int")))
+        context = F.expr(f"substring(gram, 1, {order - 1})").alias("context")
+        contexts = own.groupBy(context).agg(F.sum("n").alias("total"), F.sum("discount").alias("left"))
+        seen = F.coalesce(F.col("n") - F.col("discount"), F.lit(0.0))
+        chance = F.coalesce((seen + F.col("left") * F.col("below")) / F.col("total"), F.col("below"))
+        below = (
+            wanted[order]
+            .select("gram", context, shorter.alias("shorter"))
+            .join(own, "gram", "left")
+            .join(contexts, "context", "left")
+            .join(below, "shorter")
+            .select(F.col("gram").alias("shorter"), chance.alias("below"))
+        )
+    return below.toDF("gram", "p")
+
+
+def _block_ngrams(block: pa.Table) -> pa.Table:
+    """The distinct n-grams of a block of documents."""
+    found: set[str] = set()
+    for _, pieces in pieces_of(block["text"].to_pylist()):
+        found.update(Ngrams(pieces).distinct()[0])
+    number = np.full(len(found), block["block"][0].as_py(), dtype=np.int64)
+    return pa.table({"block": pa.array(number), "gram": pa.array(sorted(found), pa.string())})
+
+
+def _block_costs(block: pa.Table, chances: pa.Table) -> pa.Table:
+    """Characters of each document of a block, and the sum of their negative log-probabilities."""
+    lengths, costs = np.zeros(len(block), dtype=np.int64), np.zeros(len(block))
+    if len(chances):
+        # Each n-gram is a piece of its own here: its last character, led by the others.
+        keys = Ngrams(chances["gram"].to_pylist()).keys
+        order = np.argsort(keys)
+        keys, cost = keys[order], -np.log(chances["p"].to_numpy()[order])
+        for rows, pieces in pieces_of(block["text"].to_pylist()):
+            grams = Ngrams(pieces)
+            own = cost[np.searchsorted(keys, grams.keys)]
+            np.add.at(costs, rows, np.bincount(grams.piece, own, len(pieces)))
+            np.add.at(lengths, rows, np.bincount(grams.piece, minlength=len(pieces)))
+    return pa.table({"doc_id": block["doc_id"], "lang": block["lang"], "n": lengths, "cost": costs})
+
+
+def score_texts(docs: DataFrame, counts: DataFrame) -> DataFrame:
+    """``doc_id``, ``lang``, characters ``n`` and summed ``cost`` of every document under the model of ``counts``."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // BLOCK_BYTES + 1)).alias("block")
+    # Texts and n-grams are shuffled once each: the steps that read them again ask for the same columns.
+    dealt = docs.select(block, "doc_id", "lang", "text").repartition("block")
+    grams = dealt.groupBy("block").applyInArrow(_block_ngrams, "block bigint, gram string").repartition("gram")
+    wanted = grams.groupBy("gram").agg(F.count("block").alias("blocks")).filter("blocks > 0")
+    chances = grams.join(kneser_ney(wanted, counts), "gram").select("block", "gram", F.col("p").cast("float").alias("p"))
+    kinds = {f.name: f.dataType.simpleString() for f in docs.schema if f.name in ("doc_id", "lang")}
+    schema = f"doc_id {kinds['doc_id']}, lang {kinds['lang']}, n bigint, cost double"
+    return dealt.groupBy("block").cogroup(chances.groupBy("block")).applyInArrow(_block_costs, schema)
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -171,17 +191,14 @@ def score_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
     The bound is set per ``lang`` from quantiles over all documents: as far
     above the median as ``TOLERANCE`` times the distance from the 25 % quantile.
-    Returns ``doc_id``, ``lang``, ``n_chars`` (bytes scored), ``perplexity``,
+    Returns ``doc_id``, ``lang``, ``n_chars``, ``perplexity``,
     ``bound`` and ``good`` for every row.
 
     Documents without a language share one bound.  A null or empty text has no
     perplexity and is not good.  Without trusted text all n-grams are equally
     likely, and every document with text is good.
     """
-    model = docs.sparkSession.sparkContext.broadcast(kneser_ney(count_ngrams(trusted)))
-    scored = stored(
-        docs.select("doc_id", "lang", _scores(model)("text").alias("s")).select("doc_id", "lang", "s.n", "s.cost")
-    )
+    scored = stored(score_texts(docs, count_ngrams(trusted)))
     mean = F.when(F.col("n") > 0, F.col("cost") / F.col("n"))
     low, middle = (F.percentile_approx(mean, q, F.lit(10_000)) for q in (0.25, 0.5))
     levels = scored.groupBy("lang").agg(low.alias("low"), middle.alias("typical"))
