@@ -25,7 +25,7 @@ ORDER = 4
 _START = "\n" * (ORDER - 1)
 # Bytes of text that are scored together, and characters that are looked at in one step.
 BLOCK_BYTES = 32 << 20
-SLICE_CHARACTERS = 1 << 20
+SLICE_CHARACTERS = 1 << 18
 _BASE = np.uint64(0x5851F42D4C957F2D)
 # Rows of labels that may be sent to all executors instead of shuffling the texts.
 BROADCAST_LABELS = 5_000_000
@@ -38,25 +38,44 @@ PRIOR_CHARACTERS = 100
 class Ngrams:
     """The n-grams that end at each character of some pieces of text, each piece led by ``ORDER - 1`` characters.
 
-    ``keys`` are 64-bit hashes, which only have to tell the n-grams of one block
-    apart; ``piece`` is the number of the piece that each n-gram is from.
+    ``keys`` are the hashes of the different n-grams in ascending order; their 64
+    bits only have to tell the n-grams of one block apart.  ``first`` is a
+    place of each, and ``piece`` the number of the piece that each place is in.
     """
 
     def __init__(self, pieces: list[str]) -> None:
         self._characters = np.frombuffer("".join(pieces).encode("utf-32-le"), np.uint32)
         lengths = np.array([len(p) for p in pieces], dtype=np.int64) - len(_START)
         self.piece = np.repeat(np.arange(len(pieces)), lengths)
-        self._begins = np.arange(len(self.piece)) + len(_START) * self.piece
-        self.keys = np.zeros(len(self.piece), dtype=np.uint64)
+        begins = np.arange(len(self.piece)) + len(_START) * self.piece
+        wide = self._characters.astype(np.uint64)
+        keys = np.zeros(len(wide) - len(_START), dtype=np.uint64)
         for k in range(ORDER):
-            self.keys = (self.keys ^ (self.keys >> np.uint64(31))) * _BASE + self._characters[self._begins + k]
-
-    def distinct(self) -> tuple[list[str], np.ndarray]:
-        """Each different n-gram, and how often it occurs."""
-        _, first, counts = np.unique(self.keys, return_index=True, return_counts=True)
-        characters = self._characters[self._begins[first][:, None] + np.arange(ORDER)]
-        joined = characters.tobytes().decode("utf-32-le")
-        return [joined[i : i + ORDER] for i in range(0, len(joined), ORDER)], counts
+            keys ^= keys >> np.uint64(31)
+            keys *= _BASE
+            keys += wide[k : k + len(keys)]
+        keys = keys[begins]
+        self._order = np.argsort(keys)
+        keys = keys[self._order]
+        self._is_new = np.concatenate([[True], keys[1:] != keys[:-1]])
+        self.first = self._order[self._is_new]
+        self._begins = begins[self.first]
+        self.keys = keys[self._is_new]
+
+    def texts(self) -> list[str]:
+        """The n-gram of each key."""
+        joined = self._characters[self._begins[:, None] + np.arange(ORDER)].tobytes().decode("utf-32-le")
+        return [joined[i : i + ORDER] for i in range(0, len(joined), ORDER)]
+
+    def counts(self) -> np.ndarray:
+        """How often each n-gram occurs."""
+        return np.diff(np.append(np.flatnonzero(self._is_new), len(self._order)))
+
+    def spread(self, values: np.ndarray) -> np.ndarray:
+        """A value per key, given to every place where its n-gram occurs."""
+        spread = np.empty(len(self._order), dtype=values.dtype)
+        spread[self._order] = np.repeat(values, self.counts())
+        return spread
 
 
 def pieces_of(texts: Iterable[str | None]) -> Iterator[tuple[list[int], list[str]]]:
@@ -83,8 +102,8 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, pieces in pieces_of(batch.column("text").to_pylist()):
-                grams, counts = Ngrams(pieces).distinct()
-                yield pa.RecordBatch.from_arrays([pa.array(grams, pa.string()), pa.array(counts, pa.int64())], ["gram", "n"])
+                grams = Ngrams(pieces)
+                yield pa.RecordBatch.from_arrays([pa.array(grams.texts()), pa.array(grams.counts())], ["gram", "n"])
 
     counts = texts.select("text").filter("text IS NOT NULL").mapInArrow(count, "gram string, n bigint")
     return counts.groupBy("gram").agg(F.sum("n").alias("n"))
@@ -140,7 +159,7 @@ def _block_ngrams(block: pa.Table) -> pa.Table:
     """The distinct n-grams of a block of documents."""
     found: set[str] = set()
     for _, pieces in pieces_of(block["text"].to_pylist()):
-        found.update(Ngrams(pieces).distinct()[0])
+        found.update(Ngrams(pieces).texts())
     number = np.full(len(found), block["block"][0].as_py(), dtype=np.int64)
     return pa.table({"block": pa.array(number), "gram": pa.array(sorted(found), pa.string())})
 
@@ -150,12 +169,11 @@ def _block_costs(block: pa.Table, chances: pa.Table) -> pa.Table:
     lengths, costs = np.zeros(len(block), dtype=np.int64), np.zeros(len(block))
     if len(chances):
         # Each n-gram is a piece of its own here: its last character, led by the others.
-        keys = Ngrams(chances["gram"].to_pylist()).keys
-        order = np.argsort(keys)
-        keys, cost = keys[order], -np.log(chances["p"].to_numpy()[order])
+        known = Ngrams(chances["gram"].to_pylist())
+        cost = -np.log(chances["p"].to_numpy()[known.first])
         for rows, pieces in pieces_of(block["text"].to_pylist()):
             grams = Ngrams(pieces)
-            own = cost[np.searchsorted(keys, grams.keys)]
+            own = grams.spread(cost[np.searchsorted(known.keys, grams.keys)])
             np.add.at(costs, rows, np.bincount(grams.piece, own, len(pieces)))
             np.add.at(lengths, rows, np.bincount(grams.piece, minlength=len(pieces)))
     return pa.table({"doc_id": block["doc_id"], "lang": block["lang"], "n": lengths, "cost": costs})
@@ -165,10 +183,9 @@ def score_texts(docs: DataFrame, counts: DataFrame) -> DataFrame:
     """``doc_id``, ``lang``, characters ``n`` and summed ``cost`` of every document under the model of ``counts``."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // BLOCK_BYTES + 1)).alias("block")
-    # Texts and n-grams are shuffled once each: the steps that read them again ask for the same columns.
-    dealt = docs.select(block, "doc_id", "lang", "text").repartition("block")
-    grams = dealt.groupBy("block").applyInArrow(_block_ngrams, "block bigint, gram string").repartition("gram")
-    wanted = grams.groupBy("gram").agg(F.count("block").alias("blocks")).filter("blocks > 0")
+    dealt = docs.select(block, "doc_id", "lang", "text")
+    grams = stored(dealt.groupBy("block").applyInArrow(_block_ngrams, "block bigint, gram string"))
+    wanted = stored(grams.select("gram").distinct())
     chances = grams.join(kneser_ney(wanted, counts), "gram").select("block", "gram", F.col("p").cast("float").alias("p"))
     kinds = {f.name: f.dataType.simpleString() for f in docs.schema if f.name in ("doc_id", "lang")}
     schema = f"doc_id {kinds['doc_id']}, lang {kinds['lang']}, n bigint, cost double"
