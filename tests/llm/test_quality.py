@@ -67,10 +67,9 @@ def test_perplexity_equals_a_plain_model(spark, monkeypatch):
         assert found[i].cost == pytest.approx(cost, rel=1e-5)
 
 
-def test_long_texts_are_cut_without_loss(monkeypatch):
-    monkeypatch.setattr(quality, "SLICE_CHARACTERS", 5)
+def test_long_texts_are_cut_without_loss():
     texts = ["abcdefghijklmnopq", None, "", "xyz"]
-    found = [(row, piece) for rows, pieces in quality.pieces_of(texts) for row, piece in zip(rows, pieces)]
+    found = [(row, piece) for rows, pieces in quality.pieces_of(texts, 5) for row, piece in zip(rows, pieces)]
     assert "".join(piece[ORDER - 1 :] for row, piece in found if row == 0) == texts[0]
     assert {row for row, _ in found} == {0, 3}
     assert all(before[1][-(ORDER - 1) :] == after[1][: ORDER - 1] for before, after in zip(found, found[1:]) if after[0] == 0)

@@ -25,7 +25,7 @@ ORDER = 4
 _START = "\n" * (ORDER - 1)
 # Bytes of text that are scored together, and characters that are looked at in one step.
 BLOCK_BYTES = 32 << 20
-SLICE_CHARACTERS = 1 << 18
+SLICE_CHARACTERS = 1 << 16
 _BASE = np.uint64(0x5851F42D4C957F2D)
 # Rows of labels that may be sent to all executors instead of shuffling the texts.
 BROADCAST_LABELS = 5_000_000
@@ -62,9 +62,9 @@ class Ngrams:
         self._begins = begins[self.first]
         self.keys = keys[self._is_new]
 
-    def texts(self) -> list[str]:
-        """The n-gram of each key."""
-        joined = self._characters[self._begins[:, None] + np.arange(ORDER)].tobytes().decode("utf-32-le")
+    def texts(self, keys: slice | np.ndarray = slice(None)) -> list[str]:
+        """The n-gram of each key, or of the chosen ones."""
+        joined = self._characters[self._begins[keys][:, None] + np.arange(ORDER)].tobytes().decode("utf-32-le")
         return [joined[i : i + ORDER] for i in range(0, len(joined), ORDER)]
 
     def counts(self) -> np.ndarray:
@@ -78,18 +78,18 @@ class Ngrams:
         return spread
 
 
-def pieces_of(texts: Iterable[str | None]) -> Iterator[tuple[list[int], list[str]]]:
+def pieces_of(texts: Iterable[str | None], characters: int = SLICE_CHARACTERS) -> Iterator[tuple[list[int], list[str]]]:
     """Cut texts into pieces and group them to steps of bounded size; gives each piece's text by its place."""
     rows: list[int] = []
     pieces: list[str] = []
     size = 0
     for row, text in enumerate(texts):
         led = _START + (text or "")
-        for begin in range(0, len(led) - len(_START), SLICE_CHARACTERS):
+        for begin in range(0, len(led) - len(_START), characters):
             rows.append(row)
-            pieces.append(led[begin : begin + SLICE_CHARACTERS + len(_START)])
+            pieces.append(led[begin : begin + characters + len(_START)])
             size += len(pieces[-1])
-            if size >= SLICE_CHARACTERS:
+            if size >= characters:
                 yield rows, pieces
                 rows, pieces, size = [], [], 0
     if pieces:
@@ -101,7 +101,8 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, pieces in pieces_of(batch.column("text").to_pylist()):
+            # Longer slices repeat fewer n-grams in the rows sent to Spark.
+            for _, pieces in pieces_of(batch.column("text").to_pylist(), 4 * SLICE_CHARACTERS):
                 grams = Ngrams(pieces)
                 yield pa.RecordBatch.from_arrays([pa.array(grams.texts()), pa.array(grams.counts())], ["gram", "n"])
 
@@ -157,11 +158,16 @@ def kneser_ney(grams: DataFrame, counts: DataFrame) -> DataFrame:
 
 def _block_ngrams(block: pa.Table) -> pa.Table:
     """The distinct n-grams of a block of documents."""
-    found: set[str] = set()
+    found: list[str] = []
+    known = np.zeros(0, dtype=np.uint64)
     for _, pieces in pieces_of(block["text"].to_pylist()):
-        found.update(Ngrams(pieces).texts())
+        grams = Ngrams(pieces)
+        places = np.searchsorted(known, grams.keys)
+        is_new = np.searchsorted(known, grams.keys, side="right") == places
+        found += grams.texts(is_new)
+        known = np.insert(known, places[is_new], grams.keys[is_new])
     number = np.full(len(found), block["block"][0].as_py(), dtype=np.int64)
-    return pa.table({"block": pa.array(number), "gram": pa.array(sorted(found), pa.string())})
+    return pa.table({"block": pa.array(number), "gram": pa.array(found, pa.string())})
 
 
 def _block_costs(block: pa.Table, chances: pa.Table) -> pa.Table:
