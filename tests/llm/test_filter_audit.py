@@ -75,6 +75,20 @@ def test_smaller_ids_that_arrive_late(spark, scratch, made_up):
     assert tuples(found) == expected
 
 
+def test_more_rows_than_an_arrow_batch(spark, scratch, made_up):
+    docs, labels = made_up
+    spark.createDataFrame(docs, DOCS).coalesce(1).write.parquet(f"{scratch}/docs")
+    named = [dict(zip(["label", "doc_id", "text", "lang", "n"], d)) for d in docs]
+    expected = replay(named, [dict(zip(["doc_id", "quality", "toxic"], r)) for r in labels])
+    rows = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        found = tuples(audit_filters(spark, f"{scratch}/docs", spark.createDataFrame(labels, LABELS)))
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+    assert found == expected
+
+
 def test_no_documents(spark, scratch):
     spark.createDataFrame([], DOCS).write.parquet(f"{scratch}/docs")
     assert audit_filters(spark, f"{scratch}/docs", spark.createDataFrame([], LABELS)).count() == 0

@@ -87,7 +87,8 @@ def _packed(rows: pd.DataFrame) -> bytes:
 
 def _settle(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Count new documents of a bucket of texts; take back the counts of first documents that are so no longer."""
-    new = pd.concat(frames).drop(columns="bucket").assign(known=False)
+    # A bucket's rows come in several frames, each with an index of its own.
+    new = pd.concat(frames, ignore_index=True).drop(columns="bucket").assign(known=False)
     if state.exists:
         known = pa.ipc.open_stream(bytes(state.get[0])).read_pandas().assign(known=True)
         new = pd.concat([known, new], ignore_index=True)
