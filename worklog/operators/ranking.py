@@ -24,6 +24,8 @@ from worklog.session import checkpoint_dir
 _PID = "_rank_pid"
 _POS = "_rank_pos"
 _OFF = "_rank_off"
+# Ranks that share a task when a group's first rank is looked up.
+_BLOCK = 1 << 16
 
 
 def _partitions(df: DataFrame) -> int:
@@ -69,18 +71,22 @@ def ordered_rank_within(
 
     A window partitioned by the group would put a hot group into one task.
     Instead the rows are ranked globally by (group, order) across range
-    partitions, and each group's first global rank is subtracted; the
-    per-group minimum is a partial aggregate, so a group of any size is split
-    over many tasks.
+    partitions, and each group's first global rank is subtracted.  The
+    per-group minimum is a partial aggregate, and it is looked up by group and
+    block of ranks, so a group of any size is split over many tasks.
     """
+    block = lambda rank: F.floor(F.col(rank) / F.lit(_BLOCK)).cast("long")
     keyed = ordered_rank(df, [F.col(g) for g in groups] + list(order), "_global_rank", partitions)
-    renamed = {g: f"_grp{i}" for i, g in enumerate(groups)}
-    firsts = keyed.groupBy(*groups).agg(F.min("_global_rank").alias("_first_rank")).withColumnsRenamed(renamed)
+    keyed = keyed.withColumn("_block", block("_global_rank"))
+    renamed = {g: f"_grp{i}" for i, g in enumerate(groups)} | {"_block": "_of_block"}
+    firsts = keyed.groupBy(*groups).agg(F.min("_global_rank").alias("_first_rank"), F.max("_global_rank").alias("_last_rank"))
+    firsts = firsts.withColumn("_block", F.explode(F.sequence(block("_first_rank"), block("_last_rank"))))
+    firsts = firsts.drop("_last_rank").withColumnsRenamed(renamed)
     cond = [F.col(g).eqNullSafe(F.col(r)) for g, r in renamed.items()]
     return (
         keyed.join(firsts, cond)
         .withColumn(name, (F.col("_global_rank") - F.col("_first_rank") + 1).cast("long"))
-        .drop("_global_rank", "_first_rank", *renamed.values())
+        .drop("_global_rank", "_first_rank", "_block", *renamed.values())
     )
 
 

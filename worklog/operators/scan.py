@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from worklog.operators.ranking import ordered_rank_within
+from worklog.operators.ranking import ordered_rank
 
 DEFAULT_CHUNK = 1 << 16
 
@@ -56,10 +56,10 @@ def running_max_before(
     """Add ``out``: the maximum ``value`` over the rows of the same key that come earlier in ``order``.
 
     ``order`` must be a total order within a key.  Positions come from a
-    parallel per-key rank, so the chunks are bounded even when one key holds
-    most rows; NULL for a key's first row.
+    parallel rank by key and order, so the chunks are bounded even when one key
+    holds most rows; NULL for a key's first row.
     """
-    ranked = ordered_rank_within(df, [key], order, "_pos")
+    ranked = ordered_rank(df, [F.col(key), *order], "_pos")
     c = ranked.withColumn("_chunk", F.floor(F.col("_pos") / F.lit(chunk)).cast("long"))
     local = W.partitionBy(key, "_chunk").orderBy("_pos").rowsBetween(W.unboundedPreceding, -1)
     c = c.withColumn("_local_max", F.max(value).over(local))
