@@ -3,7 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from worklog import schema as S
 from worklog.operators import ranking
+from worklog.plans.integrity import integrity_violations
+from worklog.sources.tables import Tables
 
 
 @pytest.fixture()
@@ -29,3 +32,14 @@ def test_ranks_of_a_large_group(spark, plain_joins, monkeypatch):
     assert fullest_task(ranked) < 2400
     found = {r.id: r["rank"] for r in ranked.collect()}
     assert found == {i: i // 1000 + 1 if i % 1000 == 0 else i - i // 1000 for i in range(4000)}
+
+
+def test_many_references_to_one_parent(spark, plain_joins):
+    tables = {name: spark.createDataFrame([], S.TABLES[name]) for name in S.TABLES}
+    entries = spark.range(2000).selectExpr("id", "7L AS project_id", "'' AS description", "timestamp'2025-01-01' AS started_at")
+    entries = entries.selectExpr("*", "CAST(NULL AS timestamp) AS ended_at", "CAST(NULL AS bigint) AS issue_id")
+    found = integrity_violations(Tables(**{**tables, "time_entries": entries.select(*S.TABLES["time_entries"].fieldNames())}))
+    assert found.filter("rule = 'foreign_key:project_id'").count() == found.count() == 2000
+    # The join with the parents is not by parent alone.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "_salt" in plan

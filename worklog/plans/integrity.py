@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from worklog import schema as S
 from worklog.functions.text import WS_CLASS, strip
+from worklog.operators.skew import join_frequent
 from worklog.plans.common import output_base, tables_at
 from worklog.session import use_utc
 from worklog.sources.tables import PARENTS_FIRST, Tables, new_folder, read_table, table_path, write_table
@@ -97,19 +98,22 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def integrity_violations(t: Tables) -> DataFrame:
     """One row per distinct (table_name, rule, id) breaking a declared rule.
 
-    Each table is read once for the rules of its rows and all its references,
-    and once, ids only, to count how often each id occurs; only unique keys
-    take two more passes over their columns.
+    References are counted per parent before they are looked up, so that those
+    to a parent that very many rows name are dealt over many tasks.
     """
     tables = dict(t.items())
     claims = _union([_claims(name, df) for name, df in tables.items()])
+    links = claims.where("parent.table IS NOT NULL")
+    named = links.groupBy("parent").agg(F.count(F.lit(1)).alias("links"))
+    rows = _union([df.select(F.lit(1).alias("row")) for df in tables.values()]).count()
     ids = _union([df.where("id IS NOT NULL").select(F.lit(name).alias("table_name"), F.col("id").cast("long").alias("id")) for name, df in tables.items()])
     ids = ids.groupBy("table_name", "id").agg(F.count(F.lit(1)).alias("n"))
     parents = ids.select(F.struct(F.col("table_name").alias("table"), "id").alias("parent"))
+    named = named.join(parents.withColumn("exists", F.lit(True)), "parent", "left")
     columns = ["table_name", "rule", "id"]
     found = [
-        # A missing parent equals no row, so rules without one always stay.
-        claims.join(parents, (claims["parent.table"] == parents["parent.table"]) & (claims["parent.id"] == parents["parent.id"]), "left_anti"),
+        claims.where("parent.table IS NULL"),
+        join_frequent(links, named, ["parent"], "links", rows).where("exists IS NULL"),
         ids.where("n > 1").withColumn("rule", F.lit("primary_key")),
     ]
     for name, keys in UNIQUE_KEYS.items():
