@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from worklog import schema as S
 from worklog.operators import ranking
+from worklog.operators.skew import left_join_sparse
 from worklog.plans.integrity import integrity_violations
 from worklog.sources.tables import Tables
 
@@ -34,6 +35,13 @@ def test_ranks_of_a_large_group(spark, plain_joins, monkeypatch):
     assert found == {i: i // 1000 + 1 if i % 1000 == 0 else i - i // 1000 for i in range(4000)}
 
 
+def test_rows_without_a_key(spark, plain_joins):
+    big = spark.range(4000).select("id", F.when(F.col("id") < 3, F.col("id")).alias("k"))
+    joined = left_join_sparse(big, spark.createDataFrame([(1, "one"), (None, "none")], "k long, name string"), "k", "id").localCheckpoint()
+    assert fullest_task(joined) < 2400 and joined.count() == 4000
+    assert [tuple(r) for r in joined.filter("name IS NOT NULL").select("id", "name").collect()] == [(1, "one")]
+
+
 def test_many_references_to_one_parent(spark, plain_joins):
     tables = {name: spark.createDataFrame([], S.TABLES[name]) for name in S.TABLES}
     entries = spark.range(2000).selectExpr("id", "7L AS project_id", "'' AS description", "timestamp'2025-01-01' AS started_at")

@@ -30,4 +30,14 @@ def join_frequent(big: DataFrame, small: DataFrame, keys: list[str], size: str,
     return dealt.drop("_frequent").join(small.withColumn("_salt", F.explode(salts)), [*keys, "_salt"]).drop("_salt")
 
 
-__all__ = ["join_frequent"]
+def left_join_sparse(big: DataFrame, small: DataFrame, key: str, spread: str) -> DataFrame:
+    """Left join on ``key``, which many rows of ``big`` lack; these are dealt by ``spread``, a column of the same type.
+
+    A plain join sends all rows without a key to the same task.
+    """
+    salt = lambda column: F.pmod(F.xxhash64(column), F.lit(SALTS)).cast("int")
+    dealt = big.withColumn("_spread", salt(F.coalesce(key, spread)))
+    return dealt.join(small.withColumn("_spread", salt(F.col(key))), [key, "_spread"], "left").drop("_spread")
+
+
+__all__ = ["join_frequent", "left_join_sparse"]

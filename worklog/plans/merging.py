@@ -7,7 +7,8 @@
 
 Scale notes.  Rows find their counterpart by joins on names, new ids come from
 a parallel rank, and references follow through joins with the maps of old to
-new ids, which Spark broadcasts while they are small.
+new ids, which Spark broadcasts while they are small.  Only ids travel through
+these joins; the rows themselves stay where their id put them.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from worklog.functions.text import WS_CLASS, strip
 from worklog.operators.dedupe import one_per_key
 from worklog.operators.ranking import dense_new_ids
+from worklog.operators.skew import join_frequent, left_join_sparse
 from worklog.plans.changes import Applied
 from worklog.plans.integrity import FOREIGN_KEYS, UNIQUE_KEYS
 from worklog.session import checkpoint_dir
@@ -77,15 +79,17 @@ def merge_worklogs(first: Tables, second: Tables) -> Merged:
     ids = {name: _new_ids(a[name], b[name], UNIQUE_KEYS.get(name, []), extents[name][1]) for name in a}
     taken = {}
     for name, rows in b.items():
-        columns = rows.columns
-        rows = rows.join(ids[name].filter("fresh").select(F.col("old").alias("id"), "new"), "id").drop("id").withColumnRenamed("new", "id")
-        for child, column, parent, _ in FOREIGN_KEYS:
-            if child == name:
-                # Below all ids of the first log, and different for each id that is missing.
-                unused = min(extents[parent][0], 0) - 1 + _extent(second, parent)[0]
-                follow = ids[parent].select(F.col("old").alias(column), "new")
-                rows = rows.join(follow, column, "left").withColumn(column, F.coalesce("new", unused - F.col(column))).drop("new")
-        taken[name] = rows.select(*columns)
+        links = {column: parent for child, column, parent, _ in FOREIGN_KEYS if child == name}
+        followed = rows.select("id", *links)
+        for column, parent in links.items():
+            # Below all ids of the first log, and different for each id that is missing.
+            unused = min(extents[parent][0], 0) - 1 + _extent(second, parent)[0]
+            follow = ids[parent].select(F.col("old").alias(column), "new")
+            followed = left_join_sparse(followed, follow, column, "id")
+            followed = followed.withColumn(column, F.coalesce("new", unused - F.col(column))).drop("new")
+        fresh = ids[name].filter("fresh").select(F.col("old").alias("id"), "new")
+        renewed = rows.drop(*links).join(fresh, "id").join(followed, "id").drop("id").withColumnRenamed("new", "id")
+        taken[name] = renewed.select(*rows.columns)
     return Merged(Tables(**{name: a[name].unionByName(taken[name]) for name in a}), ids)
 
 
@@ -96,12 +100,14 @@ def entries_by_origin(merged: Tables, entry_ids: DataFrame) -> DataFrame:
     issues = merged.issues.select(
         F.col("id").alias("issue_id"), F.col("repo").alias("issue_repo"), F.col("number").alias("issue_number")
     )
+    entries = merged.time_entries.select("id", "project_id", "issue_id")
+    booked = entries.groupBy("project_id").agg(F.count("*").alias("entries"))
+    projects = left_join_sparse(projects.join(booked, "project_id"), customers, "customer_id", "project_id")
+    # Names come last, so that they do not travel through the other joins.
+    entries = entries.join(entry_ids.select(F.col("new").alias("id"), "old"), "id", "left")
+    entries = left_join_sparse(entries, issues, "issue_id", "id")
     return (
-        merged.time_entries.select("id", "project_id", "issue_id")
-        .join(entry_ids.select(F.col("new").alias("id"), "old"), "id", "left")
-        .join(projects, "project_id")
-        .join(customers, "customer_id", "left")
-        .join(issues, "issue_id", "left")
+        join_frequent(entries, projects, ["project_id"], "entries", merged.time_entries.count())
         .select(
             F.when(F.col("old").isNull(), "a").otherwise("b").alias("log"),
             F.coalesce("old", "id").alias("source_id"),
