@@ -198,3 +198,10 @@ def test_preferences(spark):
     span = one.chosen_mask[0]
     assert one.chosen[span.start : span.start + span.length] == "yes<|end|>\n"
     assert two.prompt_turns == 1 and two.chosen == two.rejected == "" and not two.usable
+
+
+def test_windows_of_one_word_said_over_and_over():
+    """Two windows for the run, not one for each of its words, and every part of enough places lies in one of them."""
+    hashes = np.array([9, 8] + [3] * 40 + [7, 6], np.uint64)
+    windows = list(zip(*passages.compact_windows(hashes, np.array([0]), np.array([len(hashes)]), 10)))
+    assert [tuple(map(int, w)) for w in windows] == [(41, 0, 43), (2, 0, 41)]

@@ -49,6 +49,11 @@ def compact_windows(hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray, l
     ``hashes`` holds all sequences; each lies in ``starts[i]:stops[i]``.  One
     level of all Cartesian trees is split at a time, at every occurrence of
     the smallest hash; of equal hashes the leftmost is the smaller.
+
+    Where one word is repeated over and over, neighbouring hashes are equal.
+    Such a run counts as one occurrence with two windows: its last position is
+    the centre of all parts that hold it, its first position that of the parts
+    that end within the run.
     """
     found = []
     while True:
@@ -63,15 +68,20 @@ def compact_windows(hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray, l
         places = np.arange(bounds[-1]) + (starts - bounds[:-1])[part]
         values = hashes[places]
         at = np.flatnonzero(values == np.minimum.reduceat(values, bounds[:-1])[part])
-        centre, part = places[at], part[at]
+        apart = (np.diff(at) != 1) | (np.diff(part[at]) != 0)
+        run_first, run_last = at[np.append(True, apart)], at[np.append(apart, True)]
+        part = part[run_first]
+        run_first, run_last = places[run_first], places[run_last]
         first_in_part = np.concatenate([[True], part[1:] != part[:-1]])
-        begins = np.where(first_in_part, starts[part], np.concatenate([[0], centre[:-1] + 1]))
+        begins = np.where(first_in_part, starts[part], np.concatenate([[0], run_last[:-1] + 1]))
         ends = (starts + lengths)[part]
         wide = ends - begins >= least
-        found.append((centre[wide], begins[wide], ends[wide] - 1))
+        found.append((run_last[wide], begins[wide], ends[wide] - 1))
+        wide = (run_first < run_last) & (run_last + 1 - begins >= least)
+        found.append((run_first[wide], begins[wide], run_last[wide]))
         last_in_part = np.append(first_in_part[1:], True)
-        starts = np.concatenate([begins, centre[last_in_part] + 1])
-        stops = np.concatenate([centre, ends[last_in_part]])
+        starts = np.concatenate([begins, run_last[last_in_part] + 1])
+        stops = np.concatenate([run_first, ends[last_in_part]])
     if not found:
         return (np.zeros(0, np.int64),) * 3
     return tuple(np.concatenate(part) for part in zip(*found))
