@@ -205,3 +205,14 @@ def test_windows_of_one_word_said_over_and_over():
     hashes = np.array([9, 8] + [3] * 40 + [7, 6], np.uint64)
     windows = list(zip(*passages.compact_windows(hashes, np.array([0]), np.array([len(hashes)]), 10)))
     assert [tuple(map(int, w)) for w in windows] == [(41, 0, 43), (2, 0, 41)]
+
+
+def test_passage_shared_past_a_common_partner(spark):
+    """The second document shares one passage with the first and another with the third; their windows meet at the same lines."""
+    words = [f"w{k}" for k in range(1000)]
+    line = words[:35]
+    before, after = words[100:140], words[200:240]
+    texts = [before + line + words[300:340], before + line + after, words[400:440] + line + after]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {frozenset((r.doc_id, r.other_id)) for r in passages.repeated_passages(docs).collect()}
+    assert found == {frozenset((0, 1)), frozenset((1, 2))}

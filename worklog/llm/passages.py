@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from worklog.llm.rows import documents_at, stored, written
-from worklog.llm.words import SPACED, hashed_words, mix, shingle_hashes
+from worklog.llm.words import SPACED, Words, hashed_words, mix, run_hashes, shingle_hashes
 
 WIDTH = 5
 MIN_WORDS = 50
@@ -312,12 +312,9 @@ def _surroundings(width: int, reach: int):
 def compare_surroundings(here: np.ndarray, there: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
     """Whether each row of ``here`` shares a passage around its centre with that of ``there``, and keys for what differs.
 
-    Two rows that share an unchanged passage with each other, but not with the
-    same row of ``there``, first differ from it at the same place, before or
-    after the centre, and by the same shingle.  The first two keys name these.
-    The others are the smallest hashes of the shingles that ``there`` lacks,
-    so that rows with a slightly changed passage in common are likely to share
-    one.  A key of zero stands for none.
+    The keys are the smallest hashes of the shingles that ``there`` lacks, so
+    that rows with a slightly changed passage in common are likely to share one.
+    A key of zero stands for none.
     """
     count, size = here.shape
     reach = size // 2
@@ -335,10 +332,6 @@ def compare_surroundings(here: np.ndarray, there: np.ndarray, threshold: Fractio
         parts = best_match(here[row][known[row]], there[row][there[row] != 0], reach + 1, threshold)
         linked[row] = any(first <= reach - start <= last for first, last, *_ in parts)
     keys = []
-    for side, extent in ((-1, before), (1, after)):
-        value = values[rows, np.clip(reach + side * (extent + 1), 0, size - 1)]
-        key = mix(mix(value + np.uint64(side + 2)) + extent.astype(np.uint64))
-        keys.append(np.where((extent < reach) & (value != 0), key, 0))
     for factor in DIFFERENCE_FACTORS:
         hashes = np.where(known & ~common, mix(values * np.uint64(factor)), np.uint64(0xFFFFFFFFFFFFFFFF)).min(axis=1)
         keys.append(np.where((known & ~common).any(axis=1), hashes, 0))
@@ -433,6 +426,77 @@ def _without_passage(windows: DataFrame, passages: DataFrame) -> DataFrame:
     return windows.join(known, F.expr("doc = _doc AND centre BETWEEN from AND to"), "left_anti")
 
 
+def _runs(width: int, length: int):
+    """Column function: all runs of ``length`` shingles that hold one of the given places of a text.
+
+    Equal runs that begin ``at`` neighbouring places, ``until`` the last of them,
+    are one row.  ``open`` tells whether a run holds one of the places given as
+    open.
+    """
+    kind = pa.struct([("at", pa.int32()), ("until", pa.int32()), ("key", pa.int64()), ("open", pa.bool_())])
+
+    def holding(places: pa.Array, run: Words, size: int) -> np.ndarray:
+        lists = places.slice(run.first, len(run))
+        at = lists.flatten().to_numpy() + np.repeat(run.offsets[:-1], pc.list_value_length(lists).to_numpy())
+        steps = np.bincount(np.maximum(at - length + 1, 0), minlength=size + 1) - np.bincount(at + 1, minlength=size + 1)
+        return np.cumsum(steps)[:size] > 0
+
+    @F.arrow_udf("array<struct<at:int,until:int,key:bigint,open:boolean>>")
+    def runs(texts: pa.Array, places: pa.Array, opened: pa.Array) -> pa.Array:
+        columns: list[list[np.ndarray]] = [[np.zeros(0, t)] for t in (np.int32, np.int32, np.int64, bool)]
+        counts = []
+        for run in hashed_words(texts, SPACED):
+            size = int(run.offsets[-1])
+            keys = run_hashes(shingle_hashes(run.hashes, width), length)
+            wanted, is_open = holding(places, run, size), holding(opened, run, size)
+            at = np.flatnonzero(wanted[: len(keys)])
+            text = np.searchsorted(run.offsets, at, "right") - 1
+            inside = at + length + width - 1 <= run.offsets[text + 1]
+            at, text = at[inside], text[inside]
+            if not len(at):
+                counts.append(np.zeros(len(run), np.int64))
+                continue
+            new = (np.diff(at) != 1) | (np.diff(text) != 0) | (np.diff(keys[at]) != 0)
+            first, last = np.flatnonzero(np.append(True, new)), np.flatnonzero(np.append(new, True))
+            text = text[first]
+            counts.append(np.bincount(text, minlength=len(run)))
+            columns[0].append((at[first] - run.offsets[text]).astype(np.int32))
+            columns[1].append((at[last] - run.offsets[text]).astype(np.int32))
+            columns[2].append(keys[at[first]].view(np.int64))
+            columns[3].append(np.logical_or.reduceat(is_open[at], first))
+        offsets = np.concatenate([[0], *counts]).cumsum().astype(np.int32)
+        values = pa.StructArray.from_arrays([pa.array(np.concatenate(c)) for c in columns], fields=list(kind))
+        return pa.ListArray.from_arrays(pa.array(offsets), values)
+
+    return runs
+
+
+def _unchanged(docs: DataFrame, windows: DataFrame, rest: DataFrame, width: int, least: int) -> DataFrame:
+    """Unchanged passages of windows in ``rest`` and of all windows that they share a value with.
+
+    Every run of ``least`` shingles around a centre is looked up as a whole, so
+    documents with the same run meet whatever else shares the value.  Returns
+    windows that meet another one, ``there``.
+    """
+    values = rest.select("value").distinct()
+    centres = windows.join(values, "value", "left_semi").select("doc", "centre", F.lit(None).cast("int").alias("open"))
+    centres = centres.union(rest.select("doc", "centre", F.col("centre").alias("open")))
+    wanted = stored(centres.groupBy("doc").agg(F.collect_set("centre").alias("centres"), F.collect_set("open").alias("open")))
+    texts = docs.select("text", _key().alias("doc")).join(_small(wanted), "doc").dropDuplicates(["doc"])
+    dealt = texts.select("doc", F.explode(_runs(width, least)("text", "centres", "open")).alias("r")).select("doc", "r.*").repartition("key")
+    homes = dealt.groupBy("key").agg(F.min(F.struct("doc", "at", "until")).alias("there"), F.max("doc").alias("other"), F.max("open").alias("open"))
+    homes = homes.filter("open AND there.doc <> other").select("key", "there")
+    met = dealt.join(homes, "key").filter("doc <> there.doc").withColumn("shift", F.col("there.at") - F.col("at"))
+    # Runs that overlap are one passage; those further apart are told apart where they are compared.
+    part = F.floor(F.col("at") / least)
+    met = met.groupBy("doc", F.col("there.doc").alias("home"), "shift", part.alias("part")).agg(
+        F.min("at").alias("first"), (F.max(F.least("until", F.col("there.until") - F.col("shift"))) + (least - 1)).alias("last")
+    )
+    begin = F.col("first") + F.col("shift")
+    there = F.struct(F.col("home").alias("doc"), begin.alias("centre"), begin.alias("first"), (F.col("last") + F.col("shift")).alias("last"))
+    return stored(met.select("doc", F.col("first").alias("centre"), "first", "last", there.alias("there")))
+
+
 def _further_meetings(docs: DataFrame, windows: DataFrame, width: int, least: int, threshold: Fraction) -> list[DataFrame]:
     """Windows of one value that share a passage with each other, but not with the home that they met.
 
@@ -528,7 +592,9 @@ def repeated_passages(
     texts = docs.filter("text IS NOT NULL").select("text", _key().alias("doc"))
     windows = _meetings(texts, width, min_words, functions)
     found = _compared(docs, windows, width, least, threshold)
-    further = _further_meetings(docs, _without_passage(windows, found), width, least, threshold)
+    rest = stored(_without_passage(windows, found))
+    found = found.union(_compared(docs, _unchanged(docs, windows, rest, width, least), width, least, threshold))
+    further = _further_meetings(docs, _without_passage(rest, found), width, least, threshold)
     if further:
         found = found.union(_compared(docs, reduce(DataFrame.union, further), width, least, threshold))
     # A wide range can hold part of a neighbouring passage, which another range has as a whole.

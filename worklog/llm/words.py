@@ -129,3 +129,13 @@ def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
     for k in range(width):
         total = mix(total * _BASE + words[k : k + count])
     return total
+
+
+def run_hashes(values: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of all runs of ``length`` values; takes the same time for long runs as for short ones."""
+    if len(values) < length:
+        return values[:0]
+    up, down = _POWERS.upto(len(values))
+    sums = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * up[: len(values)], out=sums[1:])
+    return mix((sums[length:] - sums[:-length]) * down[: len(values) - length + 1])
