@@ -2,6 +2,9 @@
 
 from fractions import Fraction
 
+import pytest
+
+from worklog.llm import near_dedup
 from worklog.llm.near_dedup import _links_past_leaders, near_duplicates
 
 
@@ -31,3 +34,17 @@ def test_linked_and_unlinked_member_of_one_leader_meet(spark):
     pairs = spark.createDataFrame([(1, 0), (2, 0)], "a long, b long")
     found = _links_past_leaders(pairs, pairs.filter("a = 1"), candidates, sets, Fraction("0.85"))
     assert [tuple(r) for r in found.collect()] == [(1, 2)]
+
+
+@pytest.mark.parametrize("pairs_per_member", [near_dedup.PAIRS_PER_MEMBER, 0], ids=["pairs at once", "leaders first"])
+def test_link_that_no_further_leader_shows(spark, monkeypatch, pairs_per_member):
+    """Two documents lack the same words; whatever they lack, a document closer to the leader lacks too, but is like neither."""
+    monkeypatch.setattr(near_dedup, "PAIRS_PER_MEMBER", pairs_per_member)
+    base = list(range(1000))
+    closer = [base[100:], base[:100] + base[200:]]
+    linked = [base[200:] + list(range(new, new + 70)) for new in (2000, 3000)]
+    sets = spark.createDataFrame(list(enumerate([base, *closer, *linked])), "row long, shingles array<long>")
+    candidates = spark.createDataFrame([(row, [0] * 125) for row in range(5)], "row long, signature array<tinyint>")
+    pairs = spark.createDataFrame([(row, 0) for row in range(1, 5)], "a long, b long")
+    found = _links_past_leaders(pairs, pairs.filter("a < 3"), candidates, sets, Fraction("0.85"))
+    assert [tuple(r) for r in found.collect()] == [(3, 4)]

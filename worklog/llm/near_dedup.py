@@ -11,9 +11,9 @@
    as the posterior probability that it reaches the threshold falls below the
    chosen miss probability.  Survivors are confirmed on their full sets.
 4. Members that their leader did not link may still be linked to other members
-   of the bucket.  They are compared with further leaders, one for each shingle
-   in which members differ from the first leader, and with the next ones as
-   long as that adds links.
+   of the bucket.  They are compared pair by pair, except for pairs that have
+   too few of the shingles in common in which they differ from the leader.
+   Where many members meet, further leaders connect most of them before that.
 5. Connected classes form a component.
 """
 
@@ -25,7 +25,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from worklog.llm.graph import components
@@ -38,6 +38,8 @@ BATCH = 25
 MISS_PROBABILITY = 1e-5
 # Keys of 16 bytes each that may be sent to all executors instead of shuffling the texts.
 BROADCAST_KEYS = 1_000_000
+# Pairs for each row of members left up to which they are compared without further leaders.
+PAIRS_PER_MEMBER = 256
 _SHINGLES_AT_ONCE = 1024
 
 
@@ -227,42 +229,84 @@ def _links_past_leaders(
     both ends apart from the leader: both have it and the leader lacks it, or
     both lack it and the leader has it.  (Otherwise the two would share at most
     what the unlinked end shares with the leader, and span at least as much.)
-    Each of these shingles gets a leader of its own, the member that differs
-    least from the first leader, and the others are compared with it; so their
-    number counts once, not squared.  Where several components remain, the next
-    member takes its turn, until a round finds no link.
+    All members of different components that meet at such a shingle, and can
+    still reach the threshold, are compared.
+
+    Where that is too many pairs for the number of members, each shingle first
+    gets a leader of its own, the member that differs least from the first
+    leader, and the others are compared with it; so their number counts once,
+    not squared.  The next members take their turns as long as that adds links.
     """
     groups = stored(components(links))
     label = candidates.join(groups, F.col("row") == F.col("node"), "left")
     label = stored(label.select("row", F.coalesce("component", "row").alias("component")))
-    around = pairs.join(label.toDF("a", "component"), "a").join(label.toDF("b", "leading"), "b")
-    around = stored(around.withColumn("apart", F.col("component") != F.col("leading")))
+    around = stored(pairs.join(label.toDF("a", "component"), "a").join(label.toDF("b", "leading"), "b"))
     added, missing = F.array_except("own", "leader"), F.array_except("leader", "own")
     # A shingle that only the leader has is marked by its complement.
     differing = (
-        around.join(around.filter("apart").select("b").distinct(), "b")
+        around.join(around.filter("component <> leading").select("b").distinct(), "b")
         .join(sets.toDF("a", "own"), "a")
         .join(sets.toDF("b", "leader"), "b")
-        .select("a", "b", "component", "apart", F.concat(added, F.transform(missing, F.bitwise_not)).alias("shingles"))
+        .select("a", "b", "component", F.size("own").alias("size"), F.concat(added, F.transform(missing, F.bitwise_not)).alias("shingles"))
     )
-    each = stored(differing.withColumn("distance", F.size("shingles")).withColumn("shingle", F.explode("shingles")).drop("shingles"))
+    each = differing.withColumn("distance", F.size("shingles")).withColumn("shingle", F.explode("shingles")).drop("shingles")
+    each = _meeting_places(stored(each), threshold)
     keys = ["b", "shingle"]
     found = links.limit(0)
     while True:
-        nearest = each.groupBy(*keys).agg(F.min(F.struct("distance", "a", "component", "apart")).alias("nearest"))
-        each = each.join(nearest, keys).filter("a <> nearest.a")
-        further = each.filter("(apart OR nearest.apart) AND component <> nearest.component")
-        further = further.select(F.least("a", "nearest.a").alias("a"), F.greatest("a", "nearest.a").alias("b")).distinct()
-        fresh = stored(_confirmed(_likely(further, candidates, threshold), sets, threshold))
-        if fresh.isEmpty():
+        sizes = each.groupBy(*keys).count().agg(F.sum("count"), F.sum(F.expr("count * (count - 1) DIV 2"))).first()
+        if sizes[0] is None:
             return found
+        fresh = None
+        if sizes[1] > PAIRS_PER_MEMBER * sizes[0]:
+            nearest = each.groupBy(*keys).agg(F.min(F.struct("distance", "a", "component")).alias("nearest"))
+            each = each.join(nearest, keys).filter("a <> nearest.a")
+            further = each.filter("component <> nearest.component")
+            further = further.select(F.least("a", "nearest.a").alias("a"), F.greatest("a", "nearest.a").alias("b")).distinct()
+            fresh = stored(_confirmed(_likely(further, candidates, threshold), sets, threshold))
+            each = each.drop("nearest")
+        if fresh is None or fresh.isEmpty():
+            return found.union(stored(_confirmed(_likely(_pairs_left(each), candidates, threshold), sets, threshold)))
         found = found.union(fresh)
         groups = stored(components(links.union(found)).toDF("a", "joined"))
-        each = each.drop("nearest").join(groups, "a", "left").withColumn("component", F.coalesce("joined", "component")).drop("joined")
+        each = each.join(groups, "a", "left").withColumn("component", F.coalesce("joined", "component")).drop("joined")
         split = each.groupBy(*keys).agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
         each = stored(each.join(split.select(*keys), keys, "left_semi"))
 
 
+def _meeting_places(each: DataFrame, threshold: Fraction) -> DataFrame:
+    """The rows at which a member can meet one of another component for the first time and still reach the threshold with it.
+
+    ``each`` has a row per member ``a``, leader ``b`` and differing ``shingle``.
+    Two sets A and C that differ from the leader in D and E reach the threshold
+    t only if D and E have at least half of
+    |D| + |E| - (|A| + |C|) * (1 - t) / (1 + t) shingles in common.  In a fixed
+    order, the rarest first, that many must follow from the first common one
+    on.  So members that each resemble the leader, but not each other, do not
+    meet at the shingles that all of them share.  Adds each member's part of the
+    number ``needed`` and the number ``following``, in the same unit.
+    """
+    keys = ["b", "shingle"]
+    whole, gap = threshold.denominator + threshold.numerator, threshold.denominator - threshold.numerator
+    each = each.withColumn("needed", F.col("distance") * whole - F.col("size") * gap).drop("size")
+    groups = each.groupBy(*keys).agg(
+        F.count("*").alias("members"), F.min("needed").alias("least"), F.min("component").alias("low"), F.max("component").alias("high")
+    )
+    shared = each.join(groups.filter("low <> high").drop("low", "high"), keys)
+    onwards = Window.partitionBy("b", "a").orderBy(F.desc("members"), "shingle")
+    shared = shared.withColumn("following", F.row_number().over(onwards) * (2 * whole))
+    return stored(shared.filter("needed + least <= following").drop("members", "least"))
+
+
+def _pairs_left(each: DataFrame) -> DataFrame:
+    """All pairs of different components that meet and can reach the threshold."""
+    keys = ["b", "shingle"]
+    one = each.select(*keys, "a", "component", "needed", "following")
+    other = one.toDF(*keys, "c", "other", "other_needed", "other_following")
+    reachable = F.expr("a < c AND component <> other AND needed + other_needed <= least(following, other_following)")
+    return one.join(other, keys).filter(reachable).select("a", F.col("c").alias("b")).distinct()
+
+
 def _candidate_sets(docs: DataFrame, signed: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
     """Full shingle sets of one document of each candidate class."""
     wanted = signed.join(candidates.select("row"), "row").select("doc_id", "text_key", "row")
