@@ -216,3 +216,10 @@ def test_passage_shared_past_a_common_partner(spark):
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     found = {frozenset((r.doc_id, r.other_id)) for r in passages.repeated_passages(docs).collect()}
     assert found == {frozenset((0, 1)), frozenset((1, 2))}
+
+
+def test_runs_of_a_few_words_said_over_and_over(spark):
+    """One row for each different run of the stretch, not one for each place."""
+    docs = spark.createDataFrame([("one two " * 300 + "end", [300], [300]), ("x", [], [])], "text string, places array<int>, opened array<int>")
+    rows = docs.select(F.explode(passages._runs(5, 46)("text", "places", "opened")).alias("r")).select("r.*").collect()
+    assert sorted((r["at"], r["until"], r["open"]) for r in rows) == [(255, 299, True), (256, 300, True)]

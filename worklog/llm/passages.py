@@ -139,7 +139,8 @@ def aligned_ranges(windows: list[dict[str, int]]) -> list[dict[str, int]]:
 
     Windows only join if their alignments differ by a few inserted words.
     Neighbouring passages that stand in another order or further apart in the
-    other document thus keep ranges of their own.
+    other document thus keep ranges of their own.  The other range is as long as
+    the window unless ``home_last`` gives its end.
     """
     bands: list[list[dict[str, int]]] = []
     for w in sorted(windows, key=lambda w: w["shift"]):
@@ -150,7 +151,7 @@ def aligned_ranges(windows: list[dict[str, int]]) -> list[dict[str, int]]:
     for band in bands:
         joined: dict[str, int] | None = None
         for w in sorted(band, key=lambda w: w["first"]):
-            there = {"home_first": w["first"] + w["shift"], "home_last": w["last"] + w["shift"]}
+            there = {"home_first": w["first"] + w["shift"], "home_last": w.get("home_last", w["last"] + w["shift"])}
             if joined is None or w["first"] > joined["last"]:
                 joined = {"first": w["first"], "last": w["last"], **there}
                 found.append(joined)
@@ -426,12 +427,29 @@ def _without_passage(windows: DataFrame, passages: DataFrame) -> DataFrame:
     return windows.join(known, F.expr("doc = _doc AND centre BETWEEN from AND to"), "left_anti")
 
 
+def repeated_runs(keys: np.ndarray, at: np.ndarray, text: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Join equal runs of a text that overlap or adjoin, as where a few words are said over and over.
+
+    Run ``i`` has the key ``keys[i]`` and begins at place ``at[i]`` of ``text[i]``;
+    places ascend.  Returns the first and last run of each stretch, in order of
+    the first, then all runs by stretch and where each stretch begins among them.
+    """
+    order = np.argsort(keys, kind="stable")
+    new = (np.diff(keys[order]) != 0) | (np.diff(text[order]) != 0) | (np.diff(at[order]) > length)
+    begins, ends = np.flatnonzero(np.append(True, new)), np.flatnonzero(np.append(new, True))
+    by_place = np.argsort(order[begins])
+    sizes = (ends - begins + 1)[by_place]
+    starts = np.cumsum(sizes) - sizes
+    runs = order[np.arange(len(order)) + np.repeat(begins[by_place] - starts, sizes)]
+    return order[begins[by_place]], order[ends[by_place]], runs, starts
+
+
 def _runs(width: int, length: int):
     """Column function: all runs of ``length`` shingles that hold one of the given places of a text.
 
-    Equal runs that begin ``at`` neighbouring places, ``until`` the last of them,
-    are one row.  ``open`` tells whether a run holds one of the places given as
-    open.
+    Equal runs that overlap or adjoin are one row: the first begins ``at``, the
+    last ``until``.  ``open`` tells whether a run holds one of the places given
+    as open.
     """
     kind = pa.struct([("at", pa.int32()), ("until", pa.int32()), ("key", pa.int64()), ("open", pa.bool_())])
 
@@ -456,14 +474,13 @@ def _runs(width: int, length: int):
             if not len(at):
                 counts.append(np.zeros(len(run), np.int64))
                 continue
-            new = (np.diff(at) != 1) | (np.diff(text) != 0) | (np.diff(keys[at]) != 0)
-            first, last = np.flatnonzero(np.append(True, new)), np.flatnonzero(np.append(new, True))
+            first, last, members, starts = repeated_runs(keys[at], at, text, length)
             text = text[first]
             counts.append(np.bincount(text, minlength=len(run)))
             columns[0].append((at[first] - run.offsets[text]).astype(np.int32))
             columns[1].append((at[last] - run.offsets[text]).astype(np.int32))
             columns[2].append(keys[at[first]].view(np.int64))
-            columns[3].append(np.logical_or.reduceat(is_open[at], first))
+            columns[3].append(np.logical_or.reduceat(is_open[at[members]], starts))
         offsets = np.concatenate([[0], *counts]).cumsum().astype(np.int32)
         values = pa.StructArray.from_arrays([pa.array(np.concatenate(c)) for c in columns], fields=list(kind))
         return pa.ListArray.from_arrays(pa.array(offsets), values)
@@ -475,8 +492,10 @@ def _unchanged(docs: DataFrame, windows: DataFrame, rest: DataFrame, width: int,
     """Unchanged passages of windows in ``rest`` and of all windows that they share a value with.
 
     Every run of ``least`` shingles around a centre is looked up as a whole, so
-    documents with the same run meet whatever else shares the value.  Returns
-    windows that meet another one, ``there``.
+    documents with the same run meet whatever else shares the value.  Where a
+    document repeats a run over and over, the whole stretch has no other shingles
+    than one run, so it is compared with one run of the other document.  Returns
+    ranges as ``_around_centres`` does.
     """
     values = rest.select("value").distinct()
     centres = windows.join(values, "value", "left_semi").select("doc", "centre", F.lit(None).cast("int").alias("open"))
@@ -484,17 +503,15 @@ def _unchanged(docs: DataFrame, windows: DataFrame, rest: DataFrame, width: int,
     wanted = stored(centres.groupBy("doc").agg(F.collect_set("centre").alias("centres"), F.collect_set("open").alias("open")))
     texts = docs.select("text", _key().alias("doc")).join(_small(wanted), "doc").dropDuplicates(["doc"])
     dealt = texts.select("doc", F.explode(_runs(width, least)("text", "centres", "open")).alias("r")).select("doc", "r.*").repartition("key")
-    homes = dealt.groupBy("key").agg(F.min(F.struct("doc", "at", "until")).alias("there"), F.max("doc").alias("other"), F.max("open").alias("open"))
+    homes = dealt.groupBy("key").agg(F.min(F.struct("doc", "at")).alias("there"), F.max("doc").alias("other"), F.max("open").alias("open"))
     homes = homes.filter("open AND there.doc <> other").select("key", "there")
     met = dealt.join(homes, "key").filter("doc <> there.doc").withColumn("shift", F.col("there.at") - F.col("at"))
     # Runs that overlap are one passage; those further apart are told apart where they are compared.
     part = F.floor(F.col("at") / least)
     met = met.groupBy("doc", F.col("there.doc").alias("home"), "shift", part.alias("part")).agg(
-        F.min("at").alias("first"), (F.max(F.least("until", F.col("there.until") - F.col("shift"))) + (least - 1)).alias("last")
+        F.min("at").alias("first"), (F.max("until") + (least - 1)).alias("last"), (F.max("there.at") + (least - 1)).alias("home_last")
     )
-    begin = F.col("first") + F.col("shift")
-    there = F.struct(F.col("home").alias("doc"), begin.alias("centre"), begin.alias("first"), (F.col("last") + F.col("shift")).alias("last"))
-    return stored(met.select("doc", F.col("first").alias("centre"), "first", "last", there.alias("there")))
+    return stored(met.select("doc", "home", F.struct("first", "last", "shift", "home_last").alias("w")))
 
 
 def _further_meetings(docs: DataFrame, windows: DataFrame, width: int, least: int, threshold: Fraction) -> list[DataFrame]:
@@ -545,12 +562,12 @@ def _near(docs: DataFrame, places: DataFrame, width: int, reach: int) -> DataFra
     return stored(texts.select("doc", F.explode(_surroundings(width, reach)("text", "centres")).alias("n")).select("doc", "n.*"))
 
 
-def _compared(docs: DataFrame, windows: DataFrame, width: int, least: int, threshold: Fraction) -> DataFrame:
-    """The passages that documents share where a window meets another one, ``there``."""
+def _around_centres(windows: DataFrame, least: int) -> DataFrame:
+    """The range ``w`` of ``doc`` that a window and the one it meets, ``there``, both reach, and its ``shift`` in ``home``."""
     before = F.least(F.col("centre") - F.col("first"), F.col("there.centre") - F.col("there.first"))
     after = F.least(F.col("last") - F.col("centre"), F.col("there.last") - F.col("there.centre"))
     meeting = windows.filter(F.col("doc") != F.col("there.doc")).filter(before + after + 1 >= least)
-    meeting = meeting.select(
+    return meeting.select(
         "doc",
         F.col("there.doc").alias("home"),
         F.struct(
@@ -559,6 +576,10 @@ def _compared(docs: DataFrame, windows: DataFrame, width: int, least: int, thres
             (F.col("there.centre") - F.col("centre")).alias("shift"),
         ).alias("w"),
     )
+
+
+def _compared(docs: DataFrame, meeting: DataFrame, width: int, least: int, threshold: Fraction) -> DataFrame:
+    """The passages that documents share in the ranges where they meet."""
     pairs = stored(
         meeting.groupBy("doc", "home")
         .agg(F.collect_set("w").alias("ws"))
@@ -591,12 +612,12 @@ def repeated_passages(
     least = min_words - width + 1
     texts = docs.filter("text IS NOT NULL").select("text", _key().alias("doc"))
     windows = _meetings(texts, width, min_words, functions)
-    found = _compared(docs, windows, width, least, threshold)
+    found = _compared(docs, _around_centres(windows, least), width, least, threshold)
     rest = stored(_without_passage(windows, found))
     found = found.union(_compared(docs, _unchanged(docs, windows, rest, width, least), width, least, threshold))
     further = _further_meetings(docs, _without_passage(rest, found), width, least, threshold)
     if further:
-        found = found.union(_compared(docs, reduce(DataFrame.union, further), width, least, threshold))
+        found = found.union(_compared(docs, _around_centres(reduce(DataFrame.union, further), least), width, least, threshold))
     # A wide range can hold part of a neighbouring passage, which another range has as a whole.
     earlier = Window.partitionBy("doc", "other_id").orderBy("from", F.desc("to"), "other_from").rowsBetween(Window.unboundedPreceding, -1)
     return (
