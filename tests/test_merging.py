@@ -2,10 +2,14 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from worklog import schema as S
 from worklog.plans.merging import entries_by_origin, merge_duplicate_projects, merge_worklogs
 from worklog.sources.tables import Tables
 
+from test_plans import plan_text
+
 AT = dt.datetime(2025, 1, 1)
 
 
@@ -71,6 +75,43 @@ def test_merge_with_an_empty_log(spark):
         assert rows(entries_by_origin(merged.tables, merged.ids["time_entries"]), "*") == [(*expected, None, None)]
 
 
+def with_nulls(t):
+    """The log with NULL for empty project names and for project -1."""
+    named = t.projects.withColumn("name", F.nullif("name", F.lit("")))
+    return t.replace(projects=named, time_entries=t.time_entries.withColumn("project_id", F.nullif("project_id", F.lit(-1))))
+
+
+def test_merge_keeps_odd_rows(spark):
+    """Repeated rows, an issue with id 0 beside entries without one, and NULL in names and references."""
+    a = log(
+        spark,
+        projects=[(1, "Web", None), (1, "Web", None), (2, "", None)],
+        issues=[(0, 1, None, "a/web", 5)],
+        entries=[(1, 1, "", 0), (2, 1, "", None), (2, 1, "", None), (3, 2, "", None), (4, -1, "", 0)],
+    )
+    b = log(
+        spark,
+        projects=[(0, "Web", None), (0, "Web", None), (5, "", None)],
+        issues=[(0, 0, None, "a/web", 6), (0, 0, None, "a/web", 6)],
+        entries=[(1, 0, "", 0), (1, 0, "", 0), (2, 0, "", None), (3, 5, "", None), (4, -1, "", None)],
+    )
+    merged = merge_worklogs(with_nulls(a), with_nulls(b))
+    assert merged.tables.time_entries.count() == 4 + 4
+    assert rows(entries_by_origin(merged.tables, merged.ids["time_entries"]), "log", "source_id", "id", "project", "issue_number") == [
+        ("a", 1, 1, "Web", 5),
+        ("a", 2, 2, "Web", None),
+        ("a", 3, 3, None, None),
+        ("b", 1, 5, "Web", 6),
+        ("b", 2, 6, "Web", None),
+    ]
+
+
+def test_merge_works_out_new_ids_once(spark):
+    some = log(spark, customers=[(3, "A")], projects=[(4, "P", 3)], issues=[(1, 4, None, "a/b", 1)], entries=[(5, 4, "x", 1)])
+    ids = merge_worklogs(some, some).ids
+    assert not [name for name in ("customers", "projects", "issues") if "Join" in plan_text(ids[name])]
+
+
 def test_merge_duplicate_projects(spark):
     names = ["API 12", "api  12", " Api 12 ", "Cafe", "Café", "CAFÉ", "new b", "New  b", "NEW B"]
     t = log(

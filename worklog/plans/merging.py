@@ -8,7 +8,9 @@
 Scale notes.  Rows find their counterpart by joins on names, new ids come from
 a parallel rank, and references follow through joins with the maps of old to
 new ids, which Spark broadcasts while they are small.  Only ids travel through
-these joins; the rows themselves stay where their id put them.
+these joins; the rows themselves stay where their id put them.  The maps are
+worked out once and kept for all tables that refer to them.  Names are looked up
+once per project and issue booked together, not once per entry.
 """
 
 from __future__ import annotations
@@ -53,15 +55,17 @@ def _new_ids(first: DataFrame, second: DataFrame, keys: list[str], above: int) -
     A row merges into the lowest id of the first table with its keys, or else
     into the first row of its own table that has them.
     """
+    checkpoint_dir(second.sparkSession)
     if not keys:
         return dense_new_ids(second.select(F.col("id").alias("old")), [F.col("old")], F.lit(above), "new").withColumn("fresh", F.lit(True))
     groups = second.groupBy(*keys).agg(F.min("id").alias("leader"))
-    groups = groups.join(first.groupBy(*keys).agg(F.min("id").alias("new")), keys, "left")
+    groups = groups.join(first.groupBy(*keys).agg(F.min("id").alias("new")), keys, "left").checkpoint()
     fresh = dense_new_ids(groups.filter("new IS NULL").drop("new"), [F.col("leader")], F.lit(above), "new")
     met = groups.filter("new IS NOT NULL").withColumn("leader", F.lit(None).cast("long"))
-    return second.join(fresh.unionByName(met), keys).select(
+    found = second.join(fresh.unionByName(met), keys).select(
         F.col("id").alias("old"), "new", F.coalesce(F.col("id") == F.col("leader"), F.lit(False)).alias("fresh")
     )
+    return found.checkpoint()
 
 
 def merge_worklogs(first: Tables, second: Tables) -> Merged:
@@ -77,16 +81,17 @@ def merge_worklogs(first: Tables, second: Tables) -> Merged:
     b = {name: one_per_key(df, ["id"]) for name, df in second.items()}
     extents = {name: _extent(first, name) for name in a}
     ids = {name: _new_ids(a[name], b[name], UNIQUE_KEYS.get(name, []), extents[name][1]) for name in a}
+    # Below all ids of the first log, and different for each id that is missing.
+    parents = {parent for _, _, parent, _ in FOREIGN_KEYS}
+    unused = {parent: min(extents[parent][0], 0) - 1 + _extent(second, parent)[0] for parent in parents}
     taken = {}
     for name, rows in b.items():
         links = {column: parent for child, column, parent, _ in FOREIGN_KEYS if child == name}
         followed = rows.select("id", *links)
         for column, parent in links.items():
-            # Below all ids of the first log, and different for each id that is missing.
-            unused = min(extents[parent][0], 0) - 1 + _extent(second, parent)[0]
             follow = ids[parent].select(F.col("old").alias(column), "new")
             followed = left_join_sparse(followed, follow, column, "id")
-            followed = followed.withColumn(column, F.coalesce("new", unused - F.col(column))).drop("new")
+            followed = followed.withColumn(column, F.coalesce("new", unused[parent] - F.col(column))).drop("new")
         fresh = ids[name].filter("fresh").select(F.col("old").alias("id"), "new")
         renewed = rows.drop(*links).join(fresh, "id").join(followed, "id").drop("id").withColumnRenamed("new", "id")
         taken[name] = renewed.select(*rows.columns)
@@ -101,22 +106,30 @@ def entries_by_origin(merged: Tables, entry_ids: DataFrame) -> DataFrame:
         F.col("id").alias("issue_id"), F.col("repo").alias("issue_repo"), F.col("number").alias("issue_number")
     )
     entries = merged.time_entries.select("id", "project_id", "issue_id")
-    booked = entries.groupBy("project_id").agg(F.count("*").alias("entries"))
-    projects = left_join_sparse(projects.join(booked, "project_id"), customers, "customer_id", "project_id")
-    # Names come last, so that they do not travel through the other joins.
-    entries = entries.join(entry_ids.select(F.col("new").alias("id"), "old"), "id", "left")
-    entries = left_join_sparse(entries, issues, "issue_id", "id")
-    return (
-        join_frequent(entries, projects, ["project_id"], "entries", merged.time_entries.count())
-        .select(
-            F.when(F.col("old").isNull(), "a").otherwise("b").alias("log"),
-            F.coalesce("old", "id").alias("source_id"),
-            "id",
-            "project",
-            "customer",
-            "issue_repo",
-            "issue_number",
-        )
+    # Names are joined to the few distinct bookings, so that each entry travels only once to get them all.
+    booked = entries.groupBy("project_id", "issue_id").agg(F.count("*").alias("entries"))
+    booked = left_join_sparse(booked, issues, "issue_id", "project_id")
+    projects = left_join_sparse(projects, customers, "customer_id", "project_id")
+    booked = booked.join(projects, "project_id")
+    # Entries below the lowest new id are from the first log, and need no look-up.
+    lowest = entry_ids.agg(F.min("new")).first()[0]
+    taken = F.lit(False) if lowest is None else F.coalesce(F.col("id") >= lowest, F.lit(False))
+    origins = entry_ids.select(F.col("new").alias("id"), "old")
+    entries = entries.filter(taken).join(origins, "id", "left").unionByName(
+        entries.filter(~taken).withColumn("old", F.lit(None).cast("long"))
+    )
+    # No issue is a booking of its own, but NULL equals nothing in a join.
+    filled = {"has_issue": F.col("issue_id").isNotNull(), "issue_id": F.coalesce("issue_id", F.lit(0))}
+    entries, booked = entries.withColumns(filled), booked.withColumns(filled)
+    keys = ["project_id", "issue_id", "has_issue"]
+    return join_frequent(entries, booked, keys, "entries", merged.time_entries.count()).select(
+        F.when(F.col("old").isNull(), "a").otherwise("b").alias("log"),
+        F.coalesce("old", "id").alias("source_id"),
+        "id",
+        "project",
+        "customer",
+        "issue_repo",
+        "issue_number",
     )
 
 
