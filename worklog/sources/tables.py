write_tables: compare written and read rows in one grouping

Symptom: write_tables reads each table again and again to check what it wrote (15.1 million rows for 2.4 million of input).
Evidence: the comparison subtracted the written rows from those read back, then the other way round, and counted the written rows in a third pass.
Fix: both sides are grouped by all columns once; the number of copies on each side gives the row count and whether all rows came back.
Effect: at 1 GB of input CPU 595 -> 429 s, shuffle 5.92 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 2.48 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 1996 -> 1316 s, shuffle 35.54 -> 20.95 GB, spill 0.00 -> 0.00 GB, read 23.70 -> 15.09 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 537 -> 570 MB; with hot keys, at 1 GB of input CPU 583 -> 414 s, shuffle 5.89 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 2.47 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -225,14 +225,15 @@ def write_tables(tables: Tables, target: str, properties: dict[str, str] | None
 
 def _count_and_compare(written: DataFrame, back: DataFrame) -> DataFrame:
     """One row ``row_count, same``: rows written, and whether the rows read back
-    equal them as a multiset (every row with the same number of copies)."""
-    diff = written.exceptAll(back).unionByName(back.exceptAll(written))
-    tagged = written.select(F.lit(1).alias("w"), F.lit(0).alias("d")).unionByName(
-        diff.select(F.lit(0).alias("w"), F.lit(1).alias("d"))
-    )
-    return tagged.agg(
-        F.coalesce(F.sum("w"), F.lit(0)).cast("long").alias("row_count"),
-        (F.coalesce(F.sum("d"), F.lit(0)) == 0).alias("same"),
+    equal them as a multiset (every row with the same number of copies).
+
+    One grouping of both sides by all columns answers both, so that each side
+    is read only once."""
+    both = written.withColumn("_written", F.lit(1)).unionByName(back.withColumn("_written", F.lit(0)))
+    copies = both.groupBy(*written.columns).agg(F.sum("_written").alias("_n"), F.count("*").alias("_of_both"))
+    return copies.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("row_count"),
+        F.coalesce(F.bool_and(F.col("_of_both") == 2 * F.col("_n")), F.lit(True)).alias("same"),
     )
 
 
